@@ -31,7 +31,9 @@ def _col(c) -> Column:
 def parse_int(c) -> Column:
     """Whole number from decimal text, truncated toward zero; NULL if unreadable or out of int range."""
     c = _col(c)
-    return F.when(c.rlike(_DECIMAL_TEXT), c.try_cast("decimal(38,8)").try_cast("int"))
+    sign = F.regexp_extract(c, r"^([+-]?)", 1)
+    whole = F.coalesce(F.nullif(F.regexp_extract(c, r"^[+-]?([0-9]*)", 1), F.lit("")), F.lit("0"))
+    return F.when(c.rlike(_DECIMAL_TEXT), F.concat(sign, whole).try_cast("int"))
 
 
 def parse_double(c) -> Column:
