@@ -135,3 +135,7 @@ WITH snaps AS (
 )
 SELECT * FROM seq WHERE from_date IS NOT NULL AND old_price <> new_price
 """
+
+RAW_LISTINGS_SQL = "SELECT * FROM raw_listings"
+
+MONTREAL_CLEAN_LISTINGS_SQL = f"SELECT * FROM ({CLEAN_LISTINGS_SQL}) c WHERE city = 'Montreal'"

@@ -97,3 +97,20 @@ SELECT f.source_file, f.rows, f.distinct_reviews, CAST(coalesce(seen.seen_before
 FROM (SELECT source_file, count(*) AS rows, count(DISTINCT id) AS distinct_reviews FROM raw_reviews GROUP BY source_file) f
 LEFT JOIN seen ON seen.source_file = f.source_file
 """
+
+RAW_REVIEWS_SQL = "SELECT * FROM raw_reviews"
+
+TYPED_REVIEWS_SQL = f"""
+SELECT listing_id, id, {_STRICT_DATE} AS date, reviewer_id, reviewer_name, comments FROM raw_reviews
+"""
+
+POLARITY_EXPORT_SQL = f"SELECT listing_id, sentiment_score FROM ({REVIEW_POLARITY_SQL}) p"
+
+REVIEW_STREAM_CITY_COUNTS_SQL = f"""
+WITH first AS (
+  SELECT id, min(scraped_at) AS first_scraped FROM ({VALIDATED_REVIEWS_SQL}) v WHERE reason IS NULL GROUP BY id
+)
+SELECT c.city, (DATE '1970-01-01' + CAST(floor(epoch_us(f.first_scraped) / 86400000000) AS INTEGER)) AS scrape_date,
+       count(*) AS new_reviews
+FROM ({CLEAN_REVIEWS_SQL}) c JOIN first f ON f.id = c.id GROUP BY 1, 2
+"""
