@@ -15,10 +15,22 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_ENTRIES = 100_000
 
 
+_SMALL_TABLES: dict = {}
+
+
 def bounded_rows(df: DataFrame, max_entries: int = DEFAULT_MAX_ENTRIES):
-    """The rows of ``df`` if it holds at most ``max_entries`` rows, else ``None``."""
-    rows = df.limit(max_entries + 1).collect()
-    return rows if len(rows) <= max_entries else None
+    """The rows of ``df`` if it holds at most ``max_entries`` rows, else ``None``.
+
+    Reference tables are read once per session: the result is remembered under
+    the canonical form of the DataFrame's plan, so the same table read again by
+    another job of the session costs no further Spark job.
+    """
+    key = (df.sparkSession.sparkContext.applicationId,
+           df._jdf.queryExecution().analyzed().canonicalized().toString(), max_entries)
+    if key not in _SMALL_TABLES:
+        rows = df.limit(max_entries + 1).collect()
+        _SMALL_TABLES[key] = rows if len(rows) <= max_entries else None
+    return _SMALL_TABLES[key]
 
 
 def map_literal(pairs: dict, key_type: str = "string", value_type: str = "string") -> Column:

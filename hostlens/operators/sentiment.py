@@ -65,27 +65,37 @@ class Lexicon:
         return cls(pol, inten, neg)
 
 
-def token_scores(text, lex: Lexicon) -> Column:
-    """Array of the scores of the polarity tokens of ``text``, in text order."""
-    toks = tokens(text)
+def with_context(toks: Column) -> Column:
+    """Array of (t, p1, p2): each token with the one and two tokens before it (NULL at the start)."""
+    n = F.size(toks)
+    null = F.lit(None).cast("string")
+    prev = F.concat(F.array(null), F.slice(toks, 1, F.greatest(n - 1, F.lit(0))))
+    prev2 = F.concat(F.array(null, null), F.slice(toks, 1, F.greatest(n - 2, F.lit(0))))
+    return F.arrays_zip(toks.alias("t"), F.slice(prev, 1, n).alias("p1"), F.slice(prev2, 1, n).alias("p2"))
+
+
+def context_scores(context: Column, lex: Lexicon) -> Column:
+    """Scores of the polarity tokens of a ``with_context`` array, in text order.
+
+    The lambda reads only its own element and map literals, so each text is
+    tokenised once and scored in one pass.
+    """
     pol = map_literal(lex.polarity, "string", "double")
     inten = map_literal(lex.intensifiers, "string", "double")
     neg = F.lit(lex.negators).cast("array<string>")
 
-    def score(t, i):
-        p = F.try_element_at(pol, t)
-        prev = F.get(toks, i - 1)
-        prev2 = F.get(toks, i - 2)
-        m_raw = F.try_element_at(inten, prev)
+    def score(e):
+        p = F.try_element_at(pol, e["t"])
+        m_raw = F.try_element_at(inten, e["p1"])
         m = F.coalesce(m_raw, F.lit(1.0))
-        negated = F.coalesce(F.array_contains(neg, prev), F.lit(False)) | (
-            m_raw.isNotNull() & F.coalesce(F.array_contains(neg, prev2), F.lit(False))
+        negated = F.coalesce(F.array_contains(neg, e["p1"]), F.lit(False)) | (
+            m_raw.isNotNull() & F.coalesce(F.array_contains(neg, e["p2"]), F.lit(False))
         )
         return F.when(p.isNull(), F.lit(None).cast("double")).when(
             negated, F.lit(-0.5) * _clamp(F.try_divide(p, m))
         ).otherwise(_clamp(p * m))
 
-    return F.filter(F.transform(toks, score), lambda x: x.isNotNull())
+    return F.filter(F.transform(context, score), lambda x: x.isNotNull())
 
 
 def mean_of(scores: Column, text: Column) -> Column:
@@ -98,10 +108,16 @@ def mean_of(scores: Column, text: Column) -> Column:
     )
 
 
-def sentiment_score(text, lex: Lexicon) -> Column:
-    """Sentiment of each text in [-1, 1] (see the module docstring)."""
-    text = F.col(text) if isinstance(text, str) else text
-    return mean_of(token_scores(text, lex), text)
+def score_texts(df: DataFrame, text: str, lex: Lexicon, out: str = "sentiment_score",
+                hits: str | None = None) -> DataFrame:
+    """Add ``out`` (and optionally ``hits``, the number of polarity tokens) in narrow projections."""
+    staged = df.withColumn("__toks", tokens(text))
+    staged = staged.withColumn("__ctx", with_context(F.col("__toks")))
+    staged = staged.withColumn("__scores", context_scores(F.col("__ctx"), lex))
+    cols = {out: mean_of(F.col("__scores"), F.col(text))}
+    if hits:
+        cols[hits] = F.size("__scores")
+    return staged.withColumns(cols).drop("__toks", "__ctx", "__scores")
 
 
 def score_by_join(df: DataFrame, key: str, text: str, lexicon: DataFrame, out: str = "sentiment_score") -> DataFrame:
@@ -144,5 +160,5 @@ def add_sentiment(df: DataFrame, key: str, text: str, lexicon: DataFrame, out: s
     """Add ``out``: map literals for a lexicon of at most ``max_entries`` rows, joins beyond."""
     lex = Lexicon.from_table(lexicon, max_entries)
     if lex is not None:
-        return df.withColumn(out, sentiment_score(F.col(text), lex))
+        return score_texts(df, text, lex, out)
     return score_by_join(df, key, text, lexicon, out)

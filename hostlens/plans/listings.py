@@ -23,58 +23,62 @@ def with_city(df: DataFrame, cities: DataFrame, out: str = "city") -> DataFrame:
 
 def snapshot_date(col="source_file"):
     """The snapshot date written as the second segment of an export path."""
-    return P.strict_date(P.path_segment(col, 1))
+    return F.expr(P.strict_date_sql(P.path_segment_sql(f"`{col}`", 1)))
 
 
 def number_fields() -> dict:
-    """Typed numeric listing fields, keyed by output column."""
-    out = {c: P.parse_int(c) for c in S.INT_COLUMNS}
-    out.update({c: P.parse_double(c) for c in S.DOUBLE_COLUMNS})
-    out["review_scores_rating"] = P.rescale(P.parse_int("review_scores_rating"))
+    """SQL of the typed numeric listing fields, keyed by output column."""
+    out = {c: P.parse_int_sql(f"`{c}`") for c in S.INT_COLUMNS}
+    out.update({c: P.parse_double_sql(f"`{c}`") for c in S.DOUBLE_COLUMNS})
+    out["review_scores_rating"] = P.rescale_sql(P.parse_int_sql("`review_scores_rating`"))
     return out
 
 
 def money_fields() -> dict:
-    return {c: P.parse_money(c, d) for c, d in S.MONEY_FALLBACKS.items()}
+    return {c: P.parse_money_sql(f"`{c}`", d) for c, d in S.MONEY_FALLBACKS.items()}
 
 
 def encoded_fields() -> dict:
     out = {
-        "host_response_rate": P.parse_percent("host_response_rate"),
-        "host_verifications": P.count_items("host_verifications"),
-        "amenities": P.keyword_score("amenities"),
-        "cancellation_policy": P.encode_ordinal("cancellation_policy"),
+        "host_response_rate": P.parse_percent_sql("`host_response_rate`"),
+        "host_verifications": P.count_items_sql("`host_verifications`"),
+        "amenities": P.keyword_score_sql("`amenities`"),
+        "cancellation_policy": P.encode_ordinal_sql("`cancellation_policy`"),
     }
-    out.update({c: P.encode_flag(c) for c in S.FLAG_COLUMNS})
+    out.update({c: P.encode_flag_sql(f"`{c}`") for c in S.FLAG_COLUMNS})
     return out
 
 
+def _project(df: DataFrame, keep, fields: dict, order) -> DataFrame:
+    return df.selectExpr(*keep, *[f"{fields[c]} AS `{c}`" for c in order])
+
+
 def parse_listing_numbers(raw: DataFrame) -> DataFrame:
     """Numeric text fields read as int and double; bad text gives NULL."""
-    f = number_fields()
-    order = S.INT_COLUMNS + S.DOUBLE_COLUMNS + ["review_scores_rating"]
-    return raw.select("id", "source_file", *[f[c].alias(c) for c in order])
+    return _project(raw, ["id", "source_file"], number_fields(),
+                    S.INT_COLUMNS + S.DOUBLE_COLUMNS + ["review_scores_rating"])
 
 
 def parse_listing_money(raw: DataFrame) -> DataFrame:
     """Money text parsed to decimal(12,2) with the cleaning fallbacks."""
-    f = money_fields()
-    return raw.select("id", "source_file", *[f[c].alias(c) for c in S.MONEY_FALLBACKS])
+    return _project(raw, ["id", "source_file"], money_fields(), list(S.MONEY_FALLBACKS))
 
 
 def encode_listing_attributes(raw: DataFrame) -> DataFrame:
     """Response rate, verification and amenity counts, policy code and t/f flags as numbers."""
-    f = encoded_fields()
     order = ["host_response_rate", "host_verifications", "amenities", "cancellation_policy"] + S.FLAG_COLUMNS
-    return raw.select("id", "source_file", *[f[c].alias(c) for c in order])
+    return _project(raw, ["id", "source_file"], encoded_fields(), order)
 
 
 def typed_listings(raw: DataFrame, cities: DataFrame) -> DataFrame:
     """The 39 clean columns of every raw row (NULLs kept), plus ``source_file``."""
     fields = _clean_fields()
     tagged = with_city(raw, cities, "__city")
-    return tagged.select(*[fields[c].cast(S.CLEAN_LISTINGS_SCHEMA[c].dataType).alias(c) for c in S.CLEAN_LISTING_COLUMNS],
-                         "source_file")
+    return tagged.selectExpr(
+        *[f"CAST({fields[c]} AS {S.CLEAN_LISTINGS_SCHEMA[c].dataType.simpleString()}) AS `{c}`"
+          for c in S.CLEAN_LISTING_COLUMNS],
+        "source_file",
+    )
 
 
 def clean_listings(raw: DataFrame, cities: DataFrame) -> DataFrame:
@@ -119,8 +123,8 @@ def listings_quarantine(raw: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def _clean_fields() -> dict:
-    fields = {"id": F.col("id").cast("bigint"), "name": F.col("name"), "host_id": F.col("host_id").cast("bigint"),
-              "room_type": F.col("room_type"), "city": F.col("__city")}
+    fields = {"id": "CAST(`id` AS BIGINT)", "name": "`name`", "host_id": "CAST(`host_id` AS BIGINT)",
+              "room_type": "`room_type`", "city": "`__city`"}
     fields.update(number_fields())
     fields.update(money_fields())
     fields.update(encoded_fields())
@@ -130,18 +134,18 @@ def _clean_fields() -> dict:
 def listing_parse_audit(raw: DataFrame, cities: DataFrame) -> DataFrame:
     """Per city and clean column: rows, NULL values and fallbacks taken, in one aggregation."""
     fields = _clean_fields()
-    fell_back = {c: P.money_fell_back(F.col(c)) for c in S.MONEY_FALLBACKS}
-    fell_back["host_response_rate"] = P.percent_fell_back(F.col("host_response_rate"))
-    aggs = [F.count(F.lit(1)).alias("rows")]
+    fell_back = {c: P.money_fell_back_sql(f"`{c}`") for c in S.MONEY_FALLBACKS}
+    fell_back["host_response_rate"] = P.percent_fell_back_sql("`host_response_rate`")
+    aggs = ["count(1) AS `rows`"]
     for c in S.CLEAN_LISTING_COLUMNS:
         v = fields[c]
-        is_null = v.isNull()
+        is_null = f"({v}) IS NULL"
         if S.CLEAN_LISTINGS_SCHEMA[c].dataType.typeName() == "double":
-            is_null = is_null | F.isnan(v)
-        aggs.append(F.sum(is_null.cast("long")).alias(f"n__{c}"))
-        fb = fell_back[c].cast("long") if c in fell_back else F.lit(0).cast("long")
-        aggs.append(F.sum(fb).alias(f"f__{c}"))
-    wide = with_city(raw, cities, "__city").groupBy(F.col("__city").alias("city")).agg(*aggs)
+            is_null = f"({is_null} OR isnan({v}))"
+        aggs.append(f"CAST(sum(CAST({is_null} AS BIGINT)) AS BIGINT) AS `n__{c}`")
+        fb = f"CAST({fell_back[c]} AS BIGINT)" if c in fell_back else "CAST(0 AS BIGINT)"
+        aggs.append(f"CAST(sum({fb}) AS BIGINT) AS `f__{c}`")
+    wide = with_city(raw, cities, "__city").groupBy(F.col("__city").alias("city")).agg(*[F.expr(a) for a in aggs])
     stacked = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(f"n__{c}").alias("nulls"), F.col(f"f__{c}").alias("fallbacks"))
         for c in S.CLEAN_LISTING_COLUMNS
@@ -156,8 +160,9 @@ def listing_snapshot_changes(raw: DataFrame) -> DataFrame:
     """Price changes between consecutive snapshot dates of each listing."""
     from pyspark.sql import Window
 
-    snaps = raw.select(
-        "id", "source_file", snapshot_date().alias("snapshot_date"), P.parse_money("price", 0).alias("price")
+    snaps = raw.selectExpr(
+        "id", "source_file", f"{P.strict_date_sql(P.path_segment_sql('source_file', 1))} AS snapshot_date",
+        f"{P.parse_money_sql('`price`', 0)} AS price",
     ).where(F.col("snapshot_date").isNotNull())
     per_date = latest_per_key(snaps, ["id", "snapshot_date"], [F.col("source_file").desc()])
     w = Window.partitionBy("id").orderBy("snapshot_date")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hostlens import schemas as S
 from hostlens.functions import parsing as P
 from hostlens.operators.relational import latest_per_key
-from hostlens.operators.sentiment import Lexicon, add_sentiment, token_scores
+from hostlens.operators.sentiment import Lexicon, add_sentiment, score_texts
 from hostlens.plans.listings import with_city
 from hostlens.sources.tables import table
 
@@ -104,8 +104,8 @@ def sentiment_coverage(clean: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per city: clean reviews, those with no polarity token, and their share."""
     lex = Lexicon.from_table(lexicon)
     if lex is not None:
-        no_hit = F.size(token_scores(F.col("comments"), lex)) == 0
-        flagged = clean.select("city", no_hit.alias("unscored"))
+        scored = score_texts(clean.select("city", "comments"), "comments", lex, "__s", hits="__hits")
+        flagged = scored.select("city", (F.col("__hits") == 0).alias("unscored"))
     else:
         from hostlens.operators.sentiment import tokens
 
