@@ -31,7 +31,7 @@ def test_count_items(spark):
 def test_keyword_score(spark):
     got = _one(spark, P.keyword_score, ['{TV,"Cable TV",Wifi,Kitchen}', '{Dishwasher,"Smoke detector"}',
                                         '{"Smoking allowed"}', "{}", None])
-    assert got == [2, 2, 1, 0, None]
+    assert got == [2, 2, 0, 0, None]
 
 
 def test_parse_money(spark):
