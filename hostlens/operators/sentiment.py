@@ -10,9 +10,9 @@ text is NULL. ``clamp`` limits to [-1, 1].
 
 Two plans compute the same scores:
 
-* ``sentiment_score`` turns a small lexicon into map literals and scores each
-  text with higher-order array functions inside one projection: no shuffle, no
-  Python.
+* ``score_texts`` turns a small lexicon into map literals, tokenises each text
+  once and scores it with higher-order array functions in narrow projections:
+  no shuffle, no Python.
 * ``score_by_join`` is for a lexicon too large for a literal: tokens are
   exploded with their two predecessors, joined to the lexicon and averaged
   back per key.

@@ -121,12 +121,15 @@ def sentiment_coverage(clean: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def review_export_lag(raw: DataFrame, cities: DataFrame) -> DataFrame:
     """Per city: clean reviews, reviews exported more than 30 days late, and the largest lag."""
+    from pyspark.sql import Window
+
     valid = qualifying_reviews(raw, cities)
-    first = valid.groupBy("id").agg(F.min("scraped_at").alias("first_scraped"))
-    clean = as_clean(dedupe_reviews(valid))
-    lag = F.datediff(P.utc_date("first_scraped"), F.col("date"))
+    # The earliest export and the winning row come from the same partitioning by id: one shuffle.
+    with_first = valid.withColumn("first_scraped", F.min("scraped_at").over(Window.partitionBy("id")))
+    kept = dedupe_reviews(with_first)
+    lag = F.datediff(P.utc_date("first_scraped"), F.col("review_date"))
     return (
-        clean.join(first, "id")
+        kept
         .groupBy("city")
         .agg(
             F.count(F.lit(1)).alias("reviews"),
@@ -152,24 +155,28 @@ def approx_reviewer_counts(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def duplicate_export_report(raw: DataFrame) -> DataFrame:
-    """Per export file: rows, distinct reviews, and reviews some earlier export of its region carried."""
-    per_file = raw.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("rows"), F.countDistinct("id").alias("distinct_reviews")
-    )
+    """Per export file: rows, distinct reviews, and reviews some earlier export of its region carried.
+
+    Distinct (review, file) pairs are ranked against the earliest export date of
+    the review in its region with one window on (region, id); per-file counts
+    then come from partially aggregated sums.
+    """
+    from pyspark.sql import Window
+
+    rows = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
     ids = raw.where(F.col("id").isNotNull()).select(
         "id", "source_file",
         P.path_segment("source_file", 0).alias("region"),
         P.path_segment("source_file", 1).alias("export_date"),
     ).distinct()
-    first = ids.groupBy("region", "id").agg(F.min("export_date").alias("first_date"))
-    seen = (
-        ids.join(first, ["region", "id"])
-        .where(F.col("export_date") > F.col("first_date"))
-        .groupBy("source_file")
-        .agg(F.count(F.lit(1)).alias("seen_before"))
+    first = F.min("export_date").over(Window.partitionBy("region", "id"))
+    per_file = ids.withColumn("first_date", first).groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("distinct_reviews"),
+        F.sum((F.col("export_date") > F.col("first_date")).cast("long")).alias("seen_before"),
     )
-    return per_file.join(seen, "source_file", "left").select(
-        "source_file", "rows", "distinct_reviews", F.coalesce("seen_before", F.lit(0)).cast("bigint").alias("seen_before")
+    return rows.join(per_file, "source_file", "left").select(
+        "source_file", "rows", F.coalesce("distinct_reviews", F.lit(0)).cast("bigint").alias("distinct_reviews"),
+        F.coalesce("seen_before", F.lit(0)).cast("bigint").alias("seen_before"),
     )
 
 
