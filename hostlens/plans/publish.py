@@ -11,16 +11,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hostlens import schemas as S
-from hostlens.operators.joins import skew_join
+from hostlens.operators.joins import heavy_keys, skew_join
 from hostlens.plans import listings as L
 from hostlens.plans import reviews as R
 from hostlens.sources.tables import run_folder, table
 
 
-def join_reviews(polarity: DataFrame, listings: DataFrame) -> DataFrame:
-    """Each scored review with its listing's 39 columns; orphans and unreviewed listings vanish."""
+def join_reviews(polarity: DataFrame, listings: DataFrame, heavy: dict | None = None) -> DataFrame:
+    """Each scored review with its listing's 39 columns; orphans and unreviewed listings vanish.
+
+    ``heavy`` (listing id -> salts) may come from a cheap count over the raw
+    export rows, which bounds the clean counts from above; otherwise it is
+    measured on ``polarity``.
+    """
     lst = listings.select(*S.CLEAN_LISTING_COLUMNS)
-    joined = skew_join(polarity, lst, "listing_id", "id", "inner", salt_from=["review_id"])
+    joined = skew_join(polarity, lst, "listing_id", "id", "inner", salt_from=["review_id"], heavy=heavy)
     return joined.select("review_id", "sentiment_score", *[F.col(f"__s.{c}") for c in S.CLEAN_LISTING_COLUMNS])
 
 
@@ -89,11 +94,11 @@ def top_listings_by_sentiment(by_listing: DataFrame, k: int = 10, min_reviews: i
     )
 
 
-def orphan_reviews(clean: DataFrame, raw_listings: DataFrame) -> DataFrame:
+def orphan_reviews(clean: DataFrame, raw_listings: DataFrame, heavy: dict | None = None) -> DataFrame:
     """Clean reviews whose listing id appears in no listing export."""
     ids = raw_listings.select(F.col("id").alias("lid")).where(F.col("lid").isNotNull()).distinct()
     return skew_join(clean.select("id", "listing_id", "city"), ids, "listing_id", "lid", "left_anti",
-                     salt_from=["id"]).select("id", "listing_id", "city")
+                     salt_from=["id"], heavy=heavy).select("id", "listing_id", "city")
 
 
 def unreviewed_listings(listings: DataFrame, polarity: DataFrame) -> DataFrame:
@@ -134,7 +139,9 @@ def by_listing_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def final_listings_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return join_reviews(_polarity(spark, data_dir), _current(spark, data_dir))
+    # Heavy listings are found on one pruned column of the raw exports: no dedup shuffle is repeated.
+    heavy = heavy_keys(table(spark, data_dir, "raw_reviews"), "listing_id")
+    return join_reviews(_polarity(spark, data_dir), _current(spark, data_dir), heavy)
 
 
 # ---- jobs -----------------------------------------------------------------
@@ -192,7 +199,8 @@ def top_listings_by_sentiment_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def orphan_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orphan_reviews(R.clean_reviews_frame(spark, data_dir), table(spark, data_dir, "raw_listings"))
+    heavy = heavy_keys(table(spark, data_dir, "raw_reviews"), "listing_id")
+    return orphan_reviews(R.clean_reviews_frame(spark, data_dir), table(spark, data_dir, "raw_listings"), heavy)
 
 
 def unreviewed_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
