@@ -1,6 +1,6 @@
-"""Small reference tables turned into map literals.
+"""Small lookup tables turned into map literals.
 
-Reference tables such as the city list or the sentiment lexicon are tiny and
+Lookup tables such as the city list or the sentiment lexicon are tiny and
 fixed. Turning them into a map literal replaces a join with a projection, so
 the plan keeps no exchange and no broadcast. The conversion is size-checked:
 it reads at most ``max_entries + 1`` rows and returns ``None`` beyond that,
@@ -21,7 +21,7 @@ _SMALL_TABLES: dict = {}
 def bounded_rows(df: DataFrame, max_entries: int = DEFAULT_MAX_ENTRIES):
     """The rows of ``df`` if it holds at most ``max_entries`` rows, else ``None``.
 
-    Reference tables are read once per session: the result is remembered under
+    Lookup tables are read once per session: the result is remembered under
     the canonical form of the DataFrame's plan, so the same table read again by
     another job of the session costs no further Spark job.
     """

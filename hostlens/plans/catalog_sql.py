@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the catalog jobs return.
+"""Checking SQL (DuckDB dialect) stating what the catalog jobs return.
 
 It uses the same regular expressions as the Spark jobs, which avoid
 look-arounds and back-references so both engines accept them.

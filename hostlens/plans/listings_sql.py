@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the listing jobs return.
+"""Checking SQL (DuckDB dialect) stating what the listing jobs return.
 
 Each constant is a complete query over the input tables registered as views
 under their own names; the tests compare the Spark jobs with them.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the published tables and reports return."""
+"""Checking SQL (DuckDB dialect) stating what the published tables and reports return."""
 
 from hostlens.plans.listings_sql import CLEAN_COLUMNS, LISTING_SNAPSHOT_UPSERT_SQL
 from hostlens.plans.reviews_sql import CLEAN_REVIEWS_SQL, REVIEW_POLARITY_SQL

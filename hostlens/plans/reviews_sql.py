@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the review jobs return."""
+"""Checking SQL (DuckDB dialect) stating what the review jobs return."""
 
 _STRICT_DATE = ("CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(date AS DATE) END")
 
