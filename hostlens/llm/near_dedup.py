@@ -181,6 +181,17 @@ def similar_documents(docs: DataFrame, size: int = 5, similarity_percent: int =
     )
 
 
+def without_near_duplicates(docs: DataFrame, size: int = 5, similarity_percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group; columns stay as they are.
+
+    The document with the smallest doc_id stays, with its row as often as it is repeated.
+    Documents without words, and rows without a doc_id, stay.
+    """
+    dropped = written(similar_documents(docs, size, similarity_percent).where("NOT kept AND doc_id IS NOT NULL")
+                      .select(F.col("doc_id").alias("__dropped")).distinct(), "near-duplicates-dropped")
+    return docs.join(dropped, docs["doc_id"] == dropped["__dropped"], "left_anti")
+
+
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicates among the documents: three-word shingles, a similarity of at least 0.85."""
     return similar_documents(table(spark, data_dir, "documents"), size=3, similarity_percent=85)
