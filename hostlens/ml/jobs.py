@@ -1,13 +1,13 @@
 """Classifier jobs over a data folder, each taking ``(spark, data_dir)``.
 
-The prepared frames (features, split, scaled rows) are checkpointed to the
-shared checkpoint folder once per session and data folder, so the models,
-the sweep and the final forest reuse them instead of re-running cleaning and
-scoring.
+Within a job, the prepared frames (features, split, scaled rows) are written once
+to the shared folder, and its models, sweep and final forest reuse them.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,20 +19,6 @@ from hostlens.plans.publish import by_listing_frame
 from hostlens.schemas import FEATURE_COLUMNS
 from hostlens.sources.tables import run_folder, shared_root
 
-_PREPARED: dict = {}
-
-
-def _key(spark, data_dir, what):
-    return (spark.sparkContext.applicationId, data_dir, what)
-
-
-def _memo(spark, data_dir, what, build):
-    k = _key(spark, data_dir, what)
-    if k not in _PREPARED:
-        _PREPARED[k] = build()
-    return _PREPARED[k]
-
-
 def _ensure_checkpoint_dir(spark):
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_root(spark))
@@ -45,128 +31,128 @@ def _materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def features_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    def build():
-        return _materialize(spark, X.training_features(by_listing_frame(spark, data_dir)), "training_features")
-    return _memo(spark, data_dir, "features", build)
-
-
-def split_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.with_split(features_frame(spark, data_dir))
+class Prepared:
+    """The frames and models of one job over a data folder, each made when first used.
 
+    A job makes its own, so tables that changed since an earlier job are read anew.
+    """
 
-def ranges(spark: SparkSession, data_dir: str) -> dict:
-    return _memo(spark, data_dir, "ranges", lambda: X.fit_ranges(split_frame(spark, data_dir)))
+    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+        self.spark, self.data_dir = spark, data_dir
 
+    @cached_property
+    def features(self) -> DataFrame:
+        return _materialize(self.spark, X.training_features(by_listing_frame(self.spark, self.data_dir)), "features")
 
-def scaled_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    def build():
-        return _materialize(spark, X.scale(split_frame(spark, data_dir), ranges(spark, data_dir)), "scaled_features")
-    return _memo(spark, data_dir, "scaled", build)
+    @cached_property
+    def split(self) -> DataFrame:
+        return X.with_split(self.features)
 
+    @cached_property
+    def scaled(self) -> DataFrame:
+        return _materialize(self.spark, X.scale(self.split, X.fit_ranges(self.split)), "scaled_features")
 
-def assembled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _memo(spark, data_dir, "assembled",
-                 lambda: M.assemble(scaled_frame(spark, data_dir), FEATURE_COLUMNS).cache())
+    @cached_property
+    def assembled(self) -> DataFrame:
+        return M.assemble(self.scaled, FEATURE_COLUMNS).cache()
 
+    @cached_property
+    def sweep(self) -> DataFrame:
+        return E.sweep_trees(self.spark, self.assembled, range(10, 250, 10)).cache()
 
-def sweep(spark: SparkSession, data_dir: str, grid=range(10, 250, 10)) -> DataFrame:
-    def build():
-        return E.sweep_trees(spark, assembled(spark, data_dir), grid).cache()
-    return _memo(spark, data_dir, ("sweep", tuple(grid)), build)
+    @cached_property
+    def final_forest(self) -> tuple:
+        """The best number of trees, and the forest and predictions it gives."""
+        n = int(self.sweep.where("is_best").first()["num_trees"])
+        return n, M.random_forest(self.assembled, n, seed=0)
 
+    def predictions(self) -> dict[str, DataFrame]:
+        """What each kind of model predicts for validation and test rows."""
+        _ensure_checkpoint_dir(self.spark)
+        return {
+            "knn": K.knn_classify(self.scaled, FEATURE_COLUMNS),
+            "random_forest": M.random_forest(self.assembled, 10, seed=0)[1],
+            "adaboost": M.adaboost(self.assembled, 10)[1],
+            "svm_rbf": M.svm_rbf(self.assembled, FEATURE_COLUMNS)[1],
+            "logistic_regression": M.logistic_regression(self.assembled)[1],
+        }
 
-def chosen_trees(spark: SparkSession, data_dir: str) -> int:
-    return int(sweep(spark, data_dir).where("is_best").first()["num_trees"])
+    def importances(self) -> DataFrame:
+        return E.feature_importances(self.spark, self.final_forest[1][0], FEATURE_COLUMNS)
 
-
-def final_forest(spark: SparkSession, data_dir: str, num_trees: int | None = None):
-    n = num_trees or chosen_trees(spark, data_dir)
-    return _memo(spark, data_dir, ("final", n),
-                 lambda: (n, M.random_forest(assembled(spark, data_dir), n, seed=0)))
+    def final_scores(self) -> DataFrame:
+        n, (_, predictions) = self.final_forest
+        return E.accuracy(predictions).select(F.lit(n).cast("int").alias("num_trees"), "split", "accuracy")
 
 
 # ---- jobs -----------------------------------------------------------------
 
 def training_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features_frame(spark, data_dir)
+    return Prepared(spark, data_dir).features
 
 
 def host_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.host_split(features_frame(spark, data_dir))
+    return X.host_split(Prepared(spark, data_dir).features)
 
 
 def feature_ranges_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.feature_ranges(split_frame(spark, data_dir))
+    return X.feature_ranges(Prepared(spark, data_dir).split)
 
 
 def scaled_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scaled_frame(spark, data_dir)
+    return Prepared(spark, data_dir).scaled
 
 
 def label_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.label_balance(split_frame(spark, data_dir))
+    return X.label_balance(Prepared(spark, data_dir).split)
 
 
 def knn_classify_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.knn_classify(scaled_frame(spark, data_dir), FEATURE_COLUMNS)
+    return K.knn_classify(Prepared(spark, data_dir).scaled, FEATURE_COLUMNS)
 
 
 def knn_classify_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.knn_classify_approx(scaled_frame(spark, data_dir), FEATURE_COLUMNS)
+    return K.knn_classify_approx(Prepared(spark, data_dir).scaled, FEATURE_COLUMNS)
 
 
 def random_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.random_forest(assembled(spark, data_dir), 10, seed=0)[1]
+    return M.random_forest(Prepared(spark, data_dir).assembled, 10, seed=0)[1]
 
 
 def adaboost_job(spark: SparkSession, data_dir: str) -> DataFrame:
     _ensure_checkpoint_dir(spark)
-    return M.adaboost(assembled(spark, data_dir), 10)[1]
+    return M.adaboost(Prepared(spark, data_dir).assembled, 10)[1]
 
 
 def svm_rbf_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.svm_rbf(assembled(spark, data_dir), FEATURE_COLUMNS)[1]
+    return M.svm_rbf(Prepared(spark, data_dir).assembled, FEATURE_COLUMNS)[1]
 
 
 def logistic_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.logistic_regression(assembled(spark, data_dir))[1]
-
-
-def _all_predictions(spark, data_dir) -> dict:
-    return {
-        "knn": knn_classify_job(spark, data_dir),
-        "random_forest": random_forest_job(spark, data_dir),
-        "adaboost": adaboost_job(spark, data_dir),
-        "svm_rbf": svm_rbf_job(spark, data_dir),
-        "logistic_regression": logistic_regression_job(spark, data_dir),
-    }
+    return M.logistic_regression(Prepared(spark, data_dir).assembled)[1]
 
 
 def compare_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.compare_models(_all_predictions(spark, data_dir))
+    return E.compare_models(Prepared(spark, data_dir).predictions())
 
 
 def sweep_trees_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sweep(spark, data_dir)
+    return Prepared(spark, data_dir).sweep
 
 
-def final_model_job(spark: SparkSession, data_dir: str, num_trees: int | None = None) -> DataFrame:
-    n, (_, pred) = final_forest(spark, data_dir, num_trees)
-    return E.accuracy(pred).select(F.lit(n).cast("int").alias("num_trees"), "split", "accuracy")
+def final_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Prepared(spark, data_dir).final_scores()
 
 
 def feature_importances_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, (model, _) = final_forest(spark, data_dir)
-    return E.feature_importances(spark, model, FEATURE_COLUMNS)
+    return Prepared(spark, data_dir).importances()
 
 
 def classify_hosts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole classifier job; write model scores, sweep scores and importances as tables."""
     out = run_folder(spark, "classify_hosts")
-    scores = compare_models_job(spark, data_dir)
-    scores.write.mode("errorifexists").parquet(f"{out}/model_scores")
-    sweep(spark, data_dir).write.mode("errorifexists").parquet(f"{out}/sweep_scores")
-    feature_importances_job(spark, data_dir).write.mode("errorifexists").parquet(f"{out}/importances")
-    final_model_job(spark, data_dir).write.mode("errorifexists").parquet(f"{out}/final_model")
+    prepared = Prepared(spark, data_dir)
+    for name, frame in (("model_scores", E.compare_models(prepared.predictions())), ("sweep_scores", prepared.sweep),
+                        ("importances", prepared.importances()), ("final_model", prepared.final_scores())):
+        frame.write.mode("errorifexists").parquet(f"{out}/{name}")
     return spark.read.parquet(f"{out}/model_scores")

@@ -29,17 +29,18 @@ def assemble(scaled: DataFrame, features) -> DataFrame:
         "features")
 
 
-def forest(num_trees: int, seed: int = 0) -> RandomForestClassifier:
-    """Trees grown to pure leaves (or depth 30), sqrt(features) candidates per split."""
+def forest(num_trees: int, n_features: int, seed: int = 0) -> RandomForestClassifier:
+    """Trees grown to pure leaves (or depth 30); each split tries sqrt(features) of them, rounded down."""
     return RandomForestClassifier(
         featuresCol="features", labelCol="y", numTrees=num_trees, maxDepth=MAX_DEPTH, minInstancesPerNode=1,
-        featureSubsetStrategy="sqrt", impurity="gini", seed=seed, bootstrap=True,
+        featureSubsetStrategy=str(max(1, math.isqrt(n_features))), impurity="gini", seed=seed, bootstrap=True,
     )
 
 
 def random_forest(data: DataFrame, num_trees: int = 10, seed: int = 0):
     """Fit on train rows; return (model, predictions for validation and test with probability)."""
-    model = forest(num_trees, seed).fit(data.where(F.col("split") == "train"))
+    n_features = data.select(F.size(vector_to_array("features"))).first()[0]
+    model = forest(num_trees, n_features, seed).fit(data.where(F.col("split") == "train"))
     pred = model.transform(data.where(F.col("split") != "train"))
     return model, pred.select(
         "listing_id", "split", "label", F.col("prediction").cast("int").alias("prediction"),

@@ -14,59 +14,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostlens.operators.lookup import map_literal
-
 # A key counts as heavy once it holds more rows than one task should join.
 DEFAULT_ROWS_PER_TASK = 2_000_000
-# At most this many heavy keys are salted; lighter ones beyond it join normally (still exact).
-DEFAULT_MAX_HEAVY_KEYS = 10_000
 
 
-def heavy_keys(df: DataFrame, key: str, rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-               max_keys: int = DEFAULT_MAX_HEAVY_KEYS) -> dict:
-    """``key -> number of salts`` for keys holding more than ``rows_per_task`` rows."""
-    counts = (
+def heavy_keys(df: DataFrame, key: str, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+    """heavy_key and salts (over which to spread it) of each key with more than ``rows_per_task`` rows."""
+    return (
         df.where(F.col(key).isNotNull())
-        .groupBy(key).count()
-        .where(F.col("count") > rows_per_task)
-        .orderBy(F.desc("count"))
-        .limit(max_keys)
-        .collect()
+        .groupBy(F.col(key).alias("heavy_key")).agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > rows_per_task)
+        .select("heavy_key", F.ceil(F.col("n") / rows_per_task).cast("int").alias("salts"))
     )
-    return {r[0]: int(-(-r[1] // rows_per_task)) for r in counts}
 
 
 def skew_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str = "inner",
               salt_from: list[str] | None = None, rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-              heavy: dict | None = None) -> DataFrame:
+              heavy: DataFrame | None = None) -> DataFrame:
     """Equi-join ``big.big_key = small.small_key`` with heavy keys of ``big`` salted.
 
     ``how`` is one of inner, left, left_semi, left_anti (the big side is the left
     side). ``salt_from`` names big-side columns hashed to pick a salt; by default
-    every column. ``heavy`` may pass precomputed ``key -> salts``.
+    every column. ``heavy`` may be a result of :func:`heavy_keys`.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
     if heavy is None:
         heavy = heavy_keys(big, big_key, rows_per_task)
+    # At most one key in rows_per_task rows is heavy, so this table stays small beside either side.
+    big_salts, small_salts = (heavy.select(F.col("heavy_key").alias(name), "salts") for name in ("__bk", "__sk"))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_from or big.columns]), F.col("salts")).cast("int")
+    big_s = (big.join(big_salts, big[big_key] == F.col("__bk"), "left")
+             .withColumn("__salt", F.coalesce(salt, F.lit(0))).drop("__bk", "salts"))
+    small_s = (small.join(small_salts, small[small_key] == F.col("__sk"), "left")
+               .withColumn("__salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1)))
+               .drop("__sk", "salts"))
     cond = F.col(f"__b.{big_key}") == F.col(f"__s.{small_key}")
-    if not heavy:
-        joined = big.alias("__b").join(small.alias("__s"), cond, how)
-        if how not in ("left_semi", "left_anti") and small_key == big_key:
-            joined = joined.drop(F.col(f"__s.{small_key}"))
-        return joined
-    key_type = dict(big.dtypes)[big_key]
-    salts = map_literal({k: v for k, v in heavy.items()}, key_type, "int")
-    salt_cols = salt_from or big.columns
-    big_s = big.withColumn(
-        "__salt",
-        F.coalesce(
-            F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.try_element_at(salts, F.col(big_key))).cast("int"),
-            F.lit(0),
-        ),
-    )
-    n = F.coalesce(F.try_element_at(salts, F.col(small_key)), F.lit(1))
-    small_s = small.withColumn("__salt", F.explode(F.sequence(F.lit(0), n - 1)))
     cond = cond & (F.col("__b.__salt") == F.col("__s.__salt"))
     joined = big_s.alias("__b").join(small_s.alias("__s"), cond, how).drop(F.col("__b.__salt"))
     if how not in ("left_semi", "left_anti"):

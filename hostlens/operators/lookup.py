@@ -1,11 +1,4 @@
-"""Small lookup tables turned into map literals.
-
-Lookup tables such as the city list or the sentiment lexicon are tiny and
-fixed. Turning them into a map literal replaces a join with a projection, so
-the plan keeps no exchange and no broadcast. The conversion is size-checked:
-it reads at most ``max_entries + 1`` rows and returns ``None`` beyond that,
-so callers fall back to a join.
-"""
+"""Values of a small table looked up for each row, and small tables as literals."""
 
 from __future__ import annotations
 
@@ -15,22 +8,10 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_ENTRIES = 100_000
 
 
-_SMALL_TABLES: dict = {}
-
-
 def bounded_rows(df: DataFrame, max_entries: int = DEFAULT_MAX_ENTRIES):
-    """The rows of ``df`` if it holds at most ``max_entries`` rows, else ``None``.
-
-    Lookup tables are read once per session: the result is remembered under
-    the canonical form of the DataFrame's plan, so the same table read again by
-    another job of the session costs no further Spark job.
-    """
-    key = (df.sparkSession.sparkContext.applicationId,
-           df._jdf.queryExecution().analyzed().canonicalized().toString(), max_entries)
-    if key not in _SMALL_TABLES:
-        rows = df.limit(max_entries + 1).collect()
-        _SMALL_TABLES[key] = rows if len(rows) <= max_entries else None
-    return _SMALL_TABLES[key]
+    """The rows of ``df`` if it holds at most ``max_entries`` rows, else ``None``."""
+    rows = df.limit(max_entries + 1).collect()
+    return rows if len(rows) <= max_entries else None
 
 
 def map_literal(pairs: dict, key_type: str = "string", value_type: str = "string") -> Column:
@@ -44,30 +25,11 @@ def map_literal(pairs: dict, key_type: str = "string", value_type: str = "string
     )
 
 
-def small_map(
-    df: DataFrame,
-    key: str,
-    value: str,
-    max_entries: int = DEFAULT_MAX_ENTRIES,
-    key_type: str = "string",
-    value_type: str = "string",
-) -> Column | None:
-    """``key -> value`` of a small table as a map literal, or ``None`` when the table is too big."""
-    rows = bounded_rows(df.select(key, value).where(F.col(key).isNotNull()), max_entries)
-    if rows is None:
-        return None
-    return map_literal({r[0]: r[1] for r in rows}, key_type, value_type)
-
-
-def lookup(df: DataFrame, key_col: Column, table: DataFrame, key: str, value: str, out: str,
-           max_entries: int = DEFAULT_MAX_ENTRIES) -> DataFrame:
+def lookup(df: DataFrame, key_col: Column, table: DataFrame, key: str, value: str, out: str) -> DataFrame:
     """Add ``out`` = ``table[value]`` where ``table[key]`` equals ``key_col`` (NULL when absent).
 
-    Uses a map literal when ``table`` is small and a left join otherwise.
+    Spark sends the table to the rows while it is small, and shuffles both beyond that.
     """
-    m = small_map(table, key, value, max_entries)
-    if m is not None:
-        return df.withColumn(out, F.try_element_at(m, key_col))
-    keyed = df.withColumn("__lookup_key", key_col)
-    right = table.select(F.col(key).alias("__lookup_key"), F.col(value).alias(out)).dropDuplicates(["__lookup_key"])
-    return keyed.join(right, "__lookup_key", "left").drop("__lookup_key")
+    right = table.groupBy(F.col(key).alias("__lookup_key")).agg(F.min(value).alias(out))
+    return df.withColumn("__key", key_col).join(right, F.col("__key") == F.col("__lookup_key"), "left").drop(
+        "__key", "__lookup_key")

@@ -17,10 +17,10 @@ from hostlens.plans import reviews as R
 from hostlens.sources.tables import run_folder, table
 
 
-def join_reviews(polarity: DataFrame, listings: DataFrame, heavy: dict | None = None) -> DataFrame:
+def join_reviews(polarity: DataFrame, listings: DataFrame, heavy: DataFrame | None = None) -> DataFrame:
     """Each scored review with its listing's 39 columns; orphans and unreviewed listings vanish.
 
-    ``heavy`` (listing id -> salts) may come from a cheap count over the raw
+    ``heavy`` (from heavy_keys) may come from a cheap count over the raw
     export rows, which bounds the clean counts from above; otherwise it is
     measured on ``polarity``.
     """
@@ -94,7 +94,7 @@ def top_listings_by_sentiment(by_listing: DataFrame, k: int = 10, min_reviews: i
     )
 
 
-def orphan_reviews(clean: DataFrame, raw_listings: DataFrame, heavy: dict | None = None) -> DataFrame:
+def orphan_reviews(clean: DataFrame, raw_listings: DataFrame, heavy: DataFrame | None = None) -> DataFrame:
     """Clean reviews whose listing id appears in no listing export."""
     ids = raw_listings.select(F.col("id").alias("lid")).where(F.col("lid").isNotNull()).distinct()
     return skew_join(clean.select("id", "listing_id", "city"), ids, "listing_id", "lid", "left_anti",
