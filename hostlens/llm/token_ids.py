@@ -30,6 +30,8 @@ ESCAPE = 15
 END_ID = 0
 #: Distinct pieces whose ids a task remembers.
 REMEMBERED = 1_000_000
+#: Text bytes per block.
+BLOCK_BYTES = 2 << 20
 
 
 def pack(ids: np.ndarray) -> np.ndarray:
@@ -162,7 +164,8 @@ class Encoder:
         hashes, sample, piece = np.unique(texts.hashes(bounds[:-1], bounds[1:]), return_index=True, return_inverse=True)
         if len(self._hashes) > REMEMBERED:
             self._clear()
-        new = ~np.isin(hashes, self._hashes, assume_unique=True)
+        at = np.searchsorted(self._hashes, hashes)
+        new = np.append(self._hashes, np.uint64(0))[at] != hashes
         if new.any():
             self._learn(texts.data, bounds[sample[new]], bounds[sample[new] + 1], hashes[new])
         at = np.searchsorted(self._hashes, hashes)
@@ -200,7 +203,7 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer: str) -> None:
 
         part, block = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for row, end, texts in slices(batch.column(1)):
+            for row, end, texts in slices(batch.column(1), BLOCK_BYTES):
                 ids, starts = _encoder(tokenizer).encode(texts)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([part], pa.int32()), pa.array([block], pa.int32()),
