@@ -43,7 +43,7 @@ def sweep_trees(spark: SparkSession, data: DataFrame, grid=range(10, 250, 10), s
     valid = data.where(F.col("split") == "validation")
 
     def one(n):
-        model = forest(n, seed).fit(train)
+        model = forest(n, len(train.first()["features"]), seed).fit(train)
         acc = model.transform(valid).agg(
             F.avg((F.col("prediction") == F.col("y")).cast("double")).alias("a")).first()["a"]
         return int(n), float(acc)
