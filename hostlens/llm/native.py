@@ -49,3 +49,13 @@ def written(df: DataFrame, label: str) -> DataFrame:
     path = run_folder(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def sampled(texts: DataFrame, most: int) -> DataFrame:
+    """The rows of the first ``most`` distinct texts in hash order.
+
+    Only hashes are sorted and sent to the driver to find where the sample ends.
+    """
+    order = F.xxhash64("text")
+    last = texts.select(order.alias("order")).distinct().orderBy("order").limit(most).agg(F.max("order")).first()[0]
+    return texts.where(F.lit(False) if last is None else order <= last)

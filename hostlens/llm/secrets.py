@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostlens.llm.crf import ChainModel, fit
-from hostlens.llm.native import filled
+from hostlens.llm.native import filled, sampled
 from hostlens.llm.rolling import Texts, mix, slices
 from hostlens.sources.tables import table
 
@@ -110,9 +110,9 @@ def learn(texts: list[str]) -> ChainModel:
 def learn_from(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_chars: int = SAMPLE_CHARS) -> ChainModel:
     """Learn from up to ``sample_docs`` distinct texts with and as many without a pattern, in hash order."""
     marked = F.col("text").rlike(r"(?i)(password|passwd|secret|token|api_?key).{0,6}[:=]|AKIA[A-Z0-9]{12}|[0-9a-f]{32}")
-    rows = docs.where(F.length("text").between(1, sample_chars)).select("text").distinct()
+    rows = docs.where(F.length("text").between(1, sample_chars)).select("text")
     return learn([r.text for kind in (marked, ~marked) for r in
-                  rows.where(kind).orderBy(F.xxhash64("text"), "text").limit(sample_docs).collect()])
+                  sampled(rows.where(kind), sample_docs).distinct().orderBy("text").collect()])
 
 
 def secret_spans(docs: DataFrame, model: ChainModel) -> DataFrame:

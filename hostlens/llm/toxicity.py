@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostlens.llm.crf import ChainModel, fit
+from hostlens.llm.native import written
 from hostlens.llm.rolling import Texts, mix, slices
 from hostlens.sources.tables import table
 
@@ -93,8 +94,8 @@ def learn(texts: list[str], toxic: list[int]) -> ToxicityModel:
     before = np.where(begins, np.uint64(1), np.roll(hashes, 1))
     uses = np.unique(mix(hashes + mix(before + label[owner])), return_index=True)[1]
     with_word, without = (np.bincount(word[uses[label[owner[uses]] == k]], minlength=len(words)) for k in (1, 0))
-    often = (with_word + 0.5) / with_word.sum() / ((without + 0.5) / max(without.sum(), 1))
-    telling = (with_word >= max(5, 0.05 * label.sum())) & (often >= 5) & (with_word > without)
+    expected = (without + 0.5) * with_word.sum() / max(without.sum(), 1)
+    telling = with_word - 3 * np.sqrt(with_word) > np.maximum(3 * expected, 0.02 * label.sum())
     states = (telling[word] & label[owner]).astype(int)
     model = fit(_features(hashes, begins), begins, states, FEATURES, 2)
     most = _log_odds(model, hashes, first)[1]
@@ -117,10 +118,12 @@ def learn_from(docs: DataFrame, labels: DataFrame, learnable: Column | None = No
     order, none longer than ``sample_chars``.
     """
     chosen = labels.where("toxic IS NOT NULL" if learnable is None else learnable & F.col("toxic").isNotNull())
-    rows = (docs.select("doc_id", "text").where(F.length("text").between(1, sample_chars))
-            .join(chosen.select("doc_id", "toxic"), "doc_id")
-            .groupBy("text").agg(F.max("toxic").alias("toxic"))
-            .orderBy(F.xxhash64("text"), "text").limit(sample_docs).collect())
+    chosen = written(chosen.select("doc_id", "toxic"), "labels")
+    short = docs.select("doc_id", "text").where(F.length("text").between(1, sample_chars))
+    last = (short.select("doc_id", F.xxhash64("text").alias("order")).join(chosen, "doc_id").select("order").distinct()
+            .orderBy("order").limit(sample_docs).agg(F.max("order")).first()[0])
+    rows = (short.where(F.lit(False) if last is None else F.xxhash64("text") <= last).join(chosen, "doc_id")
+            .groupBy("text").agg(F.max("toxic").alias("toxic")).orderBy("text").collect())
     return learn([r.text for r in rows], [r.toxic for r in rows])
 
 
