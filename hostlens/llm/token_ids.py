@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +28,9 @@ WIDTHS = 60 // COUNTS
 ESCAPE = 15
 END_ID = 0
 #: Distinct pieces whose ids a task remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 #: Text bytes per block.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 
 def pack(ids: np.ndarray) -> np.ndarray:
@@ -141,8 +140,8 @@ class Encoder:
         raw = data.tobytes()
         texts, sizes = [], []
         chained = np.flatnonzero(joined)
-        for k in range(0, len(chained), 2048):
-            texts.append(b"".join(raw[a:b] for a, b in zip(starts[chained[k : k + 2048]].tolist(), ends[chained[k : k + 2048]].tolist())))
+        for k in range(0, len(chained), 256):
+            texts.append(b"".join(raw[a:b] for a, b in zip(starts[chained[k : k + 256]].tolist(), ends[chained[k : k + 256]].tolist())))
         chains = len(texts)
         texts += [raw[a:b] for a, b in zip(starts[~joined], ends[~joined])]
         found = [np.array(x.ids, dtype=np.uint32) for x in self._tokenizer.encode_batch_fast(
@@ -181,11 +180,6 @@ class Encoder:
         return out, starts
 
 
-@cache
-def _encoder(path: str) -> Encoder:
-    return Encoder(path)
-
-
 BLOCKS = "part int, block int, doc_id array<long>, n_tokens array<long>, words binary"
 
 
@@ -201,10 +195,12 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer: str) -> None:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
+        # Each task has its own, so what it remembers goes with it.
+        encoder = Encoder(tokenizer)
         part, block = TaskContext.get().partitionId(), 0
         for batch in batches:
             for row, end, texts in slices(batch.column(1), BLOCK_BYTES):
-                ids, starts = _encoder(tokenizer).encode(texts)
+                ids, starts = encoder.encode(texts)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([part], pa.int32()), pa.array([block], pa.int32()),
                      pa.array([batch.column(0).slice(row, end - row).to_pylist()], pa.list_(pa.int64())),
