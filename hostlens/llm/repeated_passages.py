@@ -5,7 +5,9 @@ it, so equal strings are filed together wherever they stand. Neighbouring string
 a text mostly share that hash; such a run is one row. Runs whose text occurs again
 as a whole are settled by counting. Only where runs of one hash differ, around the
 edges of passages and edits, their text is sent along, and a suffix array with its
-common prefixes finds the strings that they share.
+common prefixes finds the strings that they share. A passage with very many different
+surroundings gives more such text than one task should sort; its strings are counted
+by their own hashes, which any number of tasks can do.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from hostlens.llm.suffixes import common_prefixes, suffix_array
 from hostlens.sources.tables import table
 
 PASSAGE_BYTES = 400
-#: Text of differing runs that one task sorts.
+#: Text of differing runs that one task sorts. Runs of one hash with more text are counted instead.
 BUCKET_BYTES = 1 << 20
 
 
@@ -64,7 +66,7 @@ def _keys(texts: Texts) -> pa.Array:
     return pa.array(texts.hashes(texts.offsets[:-1], texts.offsets[1:]).view(np.int64))
 
 
-def repeated_spans(docs: DataFrame, size: int = PASSAGE_BYTES) -> DataFrame:
+def repeated_spans(docs: DataFrame, size: int = PASSAGE_BYTES, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """text_key and, in an array, the starts (from, to) of repeated passages of each text that has some."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,11 +81,22 @@ def repeated_spans(docs: DataFrame, size: int = PASSAGE_BYTES) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(r["least"], r["whole"], text[r["start"] : r["start"] + r["n"] + size - 1])
+            rows = [(r["least"], r["whole"], text[r["start"] : r["start"] + r["n"] + size - 1], r["crowded"])
                     for text, runs in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) for r in runs]
-            least, whole, text = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(least, pa.int64()), pa.array(whole, pa.int64()),
-                                              pa.array(text, pa.binary())], names=["least", "whole", "text"])
+            columns = zip(*rows) if rows else ((), (), (), ())
+            types = pa.int64(), pa.int64(), pa.binary(), pa.bool_()
+            yield pa.RecordBatch.from_arrays([pa.array(*x) for x in zip(columns, types)], names=["least", "whole", "text", "crowded"])
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, end, texts in slices(batch.column(2)):
+                counts = texts.lengths - size + 1
+                owner = np.repeat(np.arange(len(texts)), counts)
+                at = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+                start = texts.offsets[owner] + at
+                runs = batch.slice(row, end - row).select(["least", "whole"]).take(pa.array(owner))
+                yield pa.RecordBatch.from_arrays([*runs.columns, pa.array(at), pa.array(texts.hashes(start, start + size).view(np.int64))],
+                                                 names=["least", "whole", "at", "string"])
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         data = np.frombuffer(b"".join(rows["text"]), dtype=np.uint8)
@@ -104,18 +117,27 @@ def repeated_spans(docs: DataFrame, size: int = PASSAGE_BYTES) -> DataFrame:
     kinds = written(runs.groupBy("least", "whole").agg(
         F.count(F.lit(1)).alias("times"), F.max("inner").alias("inner"), F.min(F.struct("text_key", "start", "n")).alias("sample")), "passage-kinds")
     unclear = written(
-        kinds.join(kinds.groupBy("least").agg(F.count(F.lit(1)).alias("kinds")), "least")
+        kinds.join(kinds.groupBy("least").agg(
+            F.count(F.lit(1)).alias("kinds"), F.sum(F.col("sample.n") + size).alias("n_bytes")), "least")
         .where("kinds > 1 OR (inner AND times = 1)")
-        .groupBy("sample.text_key").agg(F.collect_list(F.struct(
-            "least", "whole", "sample.start", "sample.n")).alias("runs"), F.sum(F.col("sample.n") + size).alias("n_bytes")),
-        "passage-edges")
-    buckets = 1 + (unclear.agg(F.sum("n_bytes")).first()[0] or 0) // BUCKET_BYTES
-    texts = keyed(docs).dropDuplicates(["text_key"])
-    edges = (texts.join(unclear, "text_key").select(F.col("text").cast("binary"), "runs")
-             .mapInArrow(cut, "least long, whole long, text binary")
-             .groupBy(F.pmod("least", F.lit(buckets))).applyInPandas(compare, "least long, whole long, `from` long, `to` long"))
+        .select("least", "whole", "sample.*", (F.col("n_bytes") > bucket_bytes).alias("crowded")), "passage-edges")
+    n_bytes = unclear.where("NOT crowded").agg(F.sum(F.col("n") + size)).first()[0] or 0
+    wanted = unclear.groupBy("text_key").agg(F.collect_list(F.struct("least", "whole", "start", "n", "crowded")).alias("runs"))
+    texts = written(keyed(docs).dropDuplicates(["text_key"]).join(wanted, "text_key").select(F.col("text").cast("binary"), "runs")
+                    .mapInArrow(cut, "least long, whole long, text binary, crowded boolean"), "passage-edge-texts")
+    edges = (texts.where("NOT crowded").groupBy(F.pmod("least", F.lit(1 + n_bytes // bucket_bytes)))
+             .applyInPandas(compare, "least long, whole long, `from` long, `to` long"))
+    # Strings that occur once are where they were seen; all between them in a run are repeated.
+    once = (texts.where("crowded").mapInArrow(single, "least long, whole long, at long, string long")
+            .groupBy("least", "string").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("whole", "at")).alias("place"))
+            .where("times = 1").groupBy("least", "place.whole").agg(F.array_sort(F.collect_list("place.at")).alias("places")))
+    places = F.coalesce("places", F.array().cast("array<long>"))
+    gaps = F.zip_with(F.concat(F.array(F.lit(-1).cast("long")), places), F.concat(places, F.array("n")),
+                      lambda before, after: F.struct((before + 1).alias("from"), after.alias("to")))
+    counted = (unclear.where("crowded").select("least", "whole", "n").join(once, ["least", "whole"], "left")
+               .select("least", "whole", F.inline(gaps)).where("`from` < `to`"))
     settled = kinds.where("times > 1").select("least", "whole", F.lit(0).cast("long").alias("from"), F.col("sample.n").alias("to"))
-    return (runs.join(settled.unionByName(edges), ["least", "whole"])
+    return (runs.join(settled.unionByName(edges).unionByName(counted), ["least", "whole"])
             .select("text_key", (F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))
             .distinct().groupBy("text_key").agg(F.collect_list(F.struct("from", "to")).alias("spans")))
 
@@ -134,7 +156,7 @@ def keyed(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(add, rows.withColumn("text_key", F.lit(None).cast("long")).schema)
 
 
-def without_repeats(docs: DataFrame, size: int = PASSAGE_BYTES) -> DataFrame:
+def without_repeats(docs: DataFrame, size: int = PASSAGE_BYTES, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """What is left of each text without the passages of ``size`` bytes that start elsewhere, too.
 
     Every occurrence goes, overlapping ones included, judged on the whole input;
@@ -160,7 +182,7 @@ def without_repeats(docs: DataFrame, size: int = PASSAGE_BYTES) -> DataFrame:
                  pa.array(n_spans, pa.int64()), pa.array(kept, pa.binary())],
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    spans = written(repeated_spans(docs, size), "repeated-passages")
+    spans = written(repeated_spans(docs, size, bucket_bytes), "repeated-passages")
     return (keyed(docs.select(F.col("doc_id").cast("long"), "text")).join(spans, "text_key", "left")
             .select("doc_id", F.col("text").cast("binary"), "spans")
             .mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
