@@ -6,8 +6,10 @@
    smallest node of its band only; connected ties form a neighbourhood, which
    holds all candidates of its members, without a pair for each two of them.
 3. Texts are brought together by neighbourhood and compared on their full sets.
-   A large neighbourhood is cut into blocks, and each pair of blocks is a task of
-   its own, so no task ever holds more than two blocks.
+   A large neighbourhood is cut into blocks. Each block also holds a few texts that
+   all blocks of the neighbourhood share, through which a large group of near copies
+   becomes one without comparing its blocks with each other. Only texts outside the
+   neighbourhood's largest group then meet all other blocks.
 4. Documents linked directly or through others form a component.
 """
 
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostlens.llm.components import components
@@ -29,8 +31,10 @@ from hostlens.sources.tables import table
 
 #: Registers per band. Of sets with similarity 0.8, one pair in 100,000 shares none of the 32 bands.
 BAND_ROWS = 4
-#: Members and text bytes of a block.
+#: Texts of a block, and their bytes.
 BLOCK_TEXTS, BLOCK_BYTES = 1024, 4 << 20
+#: One text in this many of a block's size is shared by all blocks.
+SHARED_PART = 8
 #: Values in more sets than this are counted by a matrix product.
 FEW_OWNERS = 8
 
@@ -75,6 +79,40 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     return components(ties.select(F.col("leader").alias("a"), F.col("node").alias("b")))
 
 
+def _blocks(texts: int) -> Column:
+    """How many blocks the texts of a group of rows fill."""
+    return F.greatest(F.ceil(F.count(F.lit(1)) / texts), F.ceil(F.sum("n_bytes") / BLOCK_BYTES))
+
+
+def _own_cells(near: DataFrame) -> DataFrame:
+    """node and cell: each text in its own block, and the shared texts of a neighbourhood in all its blocks."""
+    own = F.pmod(F.xxhash64("node"), "n_blocks")
+    shared = F.pmod(F.xxhash64("node", F.lit("shared")), F.col("n_blocks") * SHARED_PART) == 0
+    return near.select("node", "component", F.explode(
+        F.when(shared, F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)).otherwise(F.array(own))).alias("block")
+    ).select("node", F.xxhash64("component", "block").alias("cell"))
+
+
+def _other_cells(near: DataFrame, block_texts: int) -> DataFrame:
+    """node and cell for each pair of blocks, but for pairs within the largest group of a neighbourhood.
+
+    ``near`` has node, component, n_bytes and group (null for a text without links so far).
+    """
+    near = near.withColumn("group", F.coalesce("group", "node"))
+    main = near.groupBy("component", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("component").agg(
+        F.max_by("group", F.struct("n", "group")).alias("main"))
+    near = near.join(main, "component").withColumn("inside", F.col("group") == F.col("main"))
+    blocks = near.groupBy("component", "inside").agg(_blocks(block_texts).alias("n"))
+    blocks = blocks.groupBy("component").agg(
+        F.max(F.when(~F.col("inside"), F.col("n"))).alias("outer"), F.max(F.when(F.col("inside"), F.col("n"))).alias("inner"))
+    block = F.when(F.col("inside"), F.col("outer") + F.pmod(F.xxhash64("node"), "inner")).otherwise(
+        F.pmod(F.xxhash64("node"), "outer"))
+    last = F.when(F.col("inside"), F.col("outer") - 1).otherwise(F.col("outer") + F.col("inner") - 1)
+    return near.join(blocks.where("outer IS NOT NULL"), "component").select(
+        "node", "component", block.alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("other")
+    ).select("node", F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("cell"))
+
+
 def _shared(members: list[np.ndarray]) -> np.ndarray:
     """How many values each two sets share, as a matrix."""
     values = np.concatenate(members)
@@ -132,7 +170,8 @@ def _linked(members: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]
             yield from ((int(rows[at]), int(rows[k])) for k in new)
 
 
-def similar_documents(docs: DataFrame, size: int = 5, similarity_percent: int = 80) -> DataFrame:
+def similar_documents(docs: DataFrame, size: int = 5, similarity_percent: int = 80,
+                      block_texts: int = BLOCK_TEXTS) -> DataFrame:
     """The group of near-duplicates of each document.
 
     ``docs`` has doc_id and text; A-Z counts as lower case and blanks only separate
@@ -151,15 +190,6 @@ def similar_documents(docs: DataFrame, size: int = 5, similarity_percent: int =
         .agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.max("n_bytes").alias("n_bytes")),
         "shingle-sets")
     near = written(_neighbourhoods(nodes).join(nodes.select("node", "n_bytes"), "node"), "neighbourhoods")
-    blocks = near.groupBy("component").agg(F.greatest(
-        F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS), F.ceil(F.sum("n_bytes") / BLOCK_BYTES)).alias("n_blocks"))
-    cells = (
-        near.join(blocks, "component")
-        .withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .select("node", F.xxhash64(
-            "component", F.least("block", "other"), F.greatest("block", "other")).alias("cell"))
-    )
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), filled(F.col("text")).alias("text"))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
@@ -171,8 +201,17 @@ def similar_documents(docs: DataFrame, size: int = 5, similarity_percent: int =
         found = list(_linked(members, similarity_percent))
         return pd.DataFrame([(ids[a], ids[b]) for a, b in found], columns=["a", "b"], dtype="int64")
 
-    links = texts.join(cells, "node").groupBy("cell").applyInPandas(compare, "a long, b long")
-    groups = written(components(links), "near-duplicates")
+    def links(cells: DataFrame) -> DataFrame:
+        return texts.join(cells, "node").groupBy("cell").applyInPandas(compare, "a long, b long")
+
+    blocks = near.groupBy("component").agg(_blocks(block_texts).alias("n_blocks"))
+    near = written(near.join(blocks, "component"), "neighbourhood-blocks")
+    found = written(links(_own_cells(near)), "links-in-blocks")
+    groups = written(components(found), "near-duplicates")
+    large = near.where("n_blocks > 1").drop("n_blocks")
+    if not large.isEmpty():
+        rest = _other_cells(large.join(groups.withColumnRenamed("component", "group"), "node", "left"), block_texts)
+        groups = written(components(found.unionByName(links(rest))), "near-duplicates")
     members = nodes.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
     return (
         sketches.join(members, "digest", "left")

@@ -68,7 +68,14 @@ def test_leaks_match_sql(spark, docs, tables):
     assert clean.count() == docs.count() - found.select("doc_id").distinct().count()
 
 
-def test_near_duplicates_match_all_pairs(docs, rows):
+@pytest.mark.parametrize("block_texts", [1024, 3])
+def test_near_duplicates_match_all_pairs(spark, rows, block_texts):
+    # One more group: texts that differ from a common one in a few words, linked closely, in chains or not at all.
+    rng = random.Random(6)
+    common = _words(rng, 120).split()
+    rows = rows + [(1000 + k, " ".join(rng.choice("xyz") + w if rng.random() < k / 1500 else w for w in common), "xx", "s", 1)
+                   for k in range(50)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
     sets = {}
     for i, text, *_ in rows:
         w = re.findall(r"[^\x20\x09-\x0D]+", _fold(text))
@@ -79,7 +86,7 @@ def test_near_duplicates_match_all_pairs(docs, rows):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = {i: new if g == old else g for i, g in group.items()}
-    found = near_dedup.similar_documents(docs, 3, 85).collect()
+    found = near_dedup.similar_documents(docs, 3, 85, block_texts).collect()
     assert {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in found} == {
         (i, len(s), group[i], group[i] == i) for i, s in sets.items()}
 
@@ -92,7 +99,8 @@ def test_suffixes_are_in_order():
         assert suffix_array(data, max(n, 1)).tolist() == sorted(range(n), key=lambda i: text[i:])
 
 
-def test_repeated_passages_match_brute_force(docs, rows):
+@pytest.mark.parametrize("bucket_bytes", [repeated_passages.BUCKET_BYTES, 1])
+def test_repeated_passages_match_brute_force(docs, rows, bucket_bytes):
     size, seen = 60, {}
     texts = {i: (t or "").encode() for i, t, *_ in rows}
     for text in texts.values():
@@ -105,7 +113,7 @@ def test_repeated_passages_match_brute_force(docs, rows):
             if seen[text[k:k + size]] > 1:
                 gone[k:k + size] = b"\1" * size
         want.add((i, len(text), sum(gone), len(re.findall(b"\1+", gone)), bytes(c for c, g in zip(text, gone) if not g)))
-    found = repeated_passages.without_repeats(docs, size).collect()
+    found = repeated_passages.without_repeats(docs, size, bucket_bytes).collect()
     assert {(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == want
 
 
