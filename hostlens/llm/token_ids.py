@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hostlens.llm.native import filled
@@ -30,7 +30,7 @@ END_ID = 0
 #: Distinct pieces whose ids a task remembers.
 REMEMBERED = 400_000
 #: Text bytes per block.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 
 
 def pack(ids: np.ndarray) -> np.ndarray:
@@ -38,11 +38,7 @@ def pack(ids: np.ndarray) -> np.ndarray:
     ids = np.ascontiguousarray(ids, dtype=np.uint64)
     n = len(ids)
     widths = np.zeros(n + int(COUNTS[0]), dtype=np.uint8)
-    for limit in range(0, 61):
-        more = ids >> np.uint64(limit) != 0
-        if not more.any():
-            break
-        widths[:n] += more
+    widths[:n] = np.searchsorted(np.uint64(1) << np.arange(61, dtype=np.uint64), ids, side="right")
     widths[n:] = 255  # no word reaches beyond the last id
     # The widest of the next ids, for more and more of them; the largest count that still fits wins.
     takes, selector = np.zeros(n, dtype=np.uint8), np.full(n, ESCAPE, dtype=np.uint8)
@@ -134,9 +130,9 @@ class Encoder:
         Pieces with a blank at their start only are encoded as one text: it is cut
         into the same pieces, and just their first tokens start with a blank.
         """
-        blanks = np.concatenate([[0], np.cumsum(data == 0x20)])
+        blanks = np.flatnonzero(data == 0x20)
         last = data[ends - 1]
-        joined = (data[starts] == 0x20) & (blanks[ends] - blanks[starts] == 1) & (last > 0x20) & (last < 0x7F)
+        joined = (data[starts] == 0x20) & (np.searchsorted(blanks, ends) - np.searchsorted(blanks, starts) == 1) & (last > 0x20) & (last < 0x7F)
         raw = data.tobytes()
         texts, sizes = [], []
         chained = np.flatnonzero(joined)
@@ -221,14 +217,12 @@ def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
     """
     blocks = spark.read.schema(BLOCKS).parquet(path)
     length = F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, b: a + b)
-    parts = blocks.groupBy("part").agg(F.sum(length).alias("n"))
-    earlier = parts.alias("p").join(parts.alias("q"), F.col("q.part") < F.col("p.part"), "left").groupBy(
-        F.col("p.part").alias("part")).agg(F.coalesce(F.sum("q.n"), F.lit(0)).alias("before_part"))
-    sizes = blocks.select("part", "block", length.alias("n"))
-    inside = sizes.alias("p").join(
-        sizes.alias("q"), (F.col("q.part") == F.col("p.part")) & (F.col("q.block") < F.col("p.block")), "left").groupBy(
-        F.col("p.part").alias("part"), F.col("p.block").alias("block")).agg(
-        F.coalesce(F.sum("q.n"), F.lit(0)).alias("before_block"))
+    # One row per file, and per block of a file.
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = blocks.groupBy("part").agg(F.sum(length).alias("n")).select(
+        "part", F.coalesce(F.sum("n").over(before.orderBy("part")), F.lit(0)).alias("before_part"))
+    inside = blocks.select("part", "block", length.alias("n")).select(
+        "part", "block", F.coalesce(F.sum("n").over(before.partitionBy("part").orderBy("block")), F.lit(0)).alias("before_block"))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
