@@ -18,22 +18,20 @@ from hostlens.plans.listings import with_city
 from hostlens.sources.tables import table
 
 REQUIRED = ["listing_id", "id", "date", "reviewer_id", "reviewer_name", "comments"]
-
+#: Why a raw review is rejected; the first that applies counts.
+REJECT_REASONS = ["missing_listing", "missing_id", "bad_date", "missing_reviewer", "missing_comments"]
 
 
 def reject_reason():
     """The first reason a raw review (with ``review_date`` parsed) is rejected, NULL when valid."""
     checks = [
-        ("missing_listing", F.col("listing_id").isNull()),
-        ("missing_id", F.col("id").isNull()),
-        ("bad_date", F.col("review_date").isNull()),
-        ("missing_reviewer", F.col("reviewer_id").isNull() | F.col("reviewer_name").isNull()),
-        ("missing_comments", F.col("comments").isNull()),
+        F.col("listing_id").isNull(),
+        F.col("id").isNull(),
+        F.col("review_date").isNull(),
+        F.col("reviewer_id").isNull() | F.col("reviewer_name").isNull(),
+        F.col("comments").isNull(),
     ]
-    reason = F.when(checks[0][1], F.lit(checks[0][0]))
-    for name, cond in checks[1:]:
-        reason = reason.when(cond, F.lit(name))
-    return reason
+    return F.coalesce(*[F.when(failed, F.lit(name)) for name, failed in zip(REJECT_REASONS, checks)])
 
 
 def validated_reviews(raw: DataFrame, cities: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-TABLES = ["raw_listings", "raw_reviews", "catalog_pages", "cities", "sentiment_lexicon"]
+TABLES = ["raw_listings", "raw_reviews", "listing_history", "catalog_pages", "cities", "sentiment_lexicon"]
 
 
 def data_dir(scale: str = "sf0.01") -> str:
