@@ -178,6 +178,18 @@ def test_model_beats_counts_on_held_out_text(spark):
     assert [r.n_tokens for r in sorted(held)[-2:]] == [1, 1]
 
 
+def test_model_learns_from_long_texts_and_more_words_of_a_larger_vocabulary(spark):
+    rng = random.Random(8)
+    pairs = [("one", "two"), ("red", "blue"), ("sun", "moon")]
+    texts = [" ".join(w for _ in range(2000) for w in rng.choice(pairs)) for _ in range(12)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    held = [r for r in language_model.scored(docs, F.col("doc_id") < 9).collect() if r.doc_id >= 9]
+    assert sum(r.score for r in held) > 0.8 * sum(r.base_score for r in held)
+    few, many = (language_model.vocabulary(language_model.word_counts(spark.createDataFrame(
+        [(" ".join(f"w{k}" for k in range(n)),)], "text string"))) for n in (20_000, 90_000))
+    assert many.classes.max() > few.classes.max()
+
+
 def test_surrogates_keep_format_and_identity(spark):
     # Made-up people and numbers.
     text = "Call +1 (556) 555-7508 or (556) 555-7508, Mrs. Anna Smith. a.b@mail.example.com 4111111111111111 10.2.3.4"
