@@ -78,8 +78,11 @@ def _log_odds(model: ChainModel, hashes: np.ndarray, first: np.ndarray) -> tuple
     return toxic, most
 
 
-def learn(texts: list[str], toxic: list[int]) -> ToxicityModel:
-    """Learn from labelled texts; without toxic ones every score is the same small value."""
+def learn(texts: list[str], toxic: list[int], share: float | None = None) -> ToxicityModel:
+    """Learn from labelled texts; without toxic ones every score is the same small value.
+
+    ``share`` says how many of all texts are toxic, where these were chosen by label.
+    """
     label = np.array(toxic, dtype=bool)
     if not label.any() or label.all():
         chance = (label.sum() + 0.5) / (len(label) + 1)
@@ -99,10 +102,11 @@ def learn(texts: list[str], toxic: list[int]) -> ToxicityModel:
     states = (telling[word] & label[owner]).astype(int)
     model = fit(_features(hashes, begins), begins, states, FEATURES, 2)
     most = _log_odds(model, hashes, first)[1]
+    weight = np.ones(len(label)) if share is None else np.where(label, share / label.mean(), (1 - share) / (1 - label.mean()))
     slope = offset = 0.0
     for _ in range(300):  # Newton steps of a logistic regression on one number
         p = 1 / (1 + np.exp(-(slope * most + offset)))
-        w, error = p * (1 - p) + 1e-6, label - p
+        w, error = weight * p * (1 - p) + 1e-6, weight * (label - p)
         hessian = np.array([[(w * most**2).sum() + 1, (w * most).sum()], [(w * most).sum(), w.sum() + 1e-3]])
         step = np.linalg.solve(hessian, [(error * most).sum() - slope, error.sum()])
         slope, offset = slope + step[0] / 2, offset + step[1] / 2
@@ -115,16 +119,20 @@ def learn_from(docs: DataFrame, labels: DataFrame, learnable: Column | None = No
 
     ``labels`` has doc_id and toxic (0 or 1); ``learnable``, a condition on doc_id,
     says which may be used. Up to ``sample_docs`` distinct texts are taken in hash
-    order, none longer than ``sample_chars``.
+    order, none longer than ``sample_chars``: half of them toxic and half clean, or
+    more of one kind where the other has fewer.
     """
     chosen = labels.where("toxic IS NOT NULL" if learnable is None else learnable & F.col("toxic").isNotNull())
-    chosen = written(chosen.select("doc_id", "toxic"), "labels")
-    short = docs.select("doc_id", "text").where(F.length("text").between(1, sample_chars))
-    last = (short.select("doc_id", F.xxhash64("text").alias("order")).join(chosen, "doc_id").select("order").distinct()
-            .orderBy("order").limit(sample_docs).agg(F.max("order")).first()[0])
-    rows = (short.where(F.lit(False) if last is None else F.xxhash64("text") <= last).join(chosen, "doc_id")
-            .groupBy("text").agg(F.max("toxic").alias("toxic")).orderBy("text").collect())
-    return learn([r.text for r in rows], [r.toxic for r in rows])
+    short = docs.select("text", "doc_id", F.xxhash64("text").alias("order")).where(F.length("text").between(1, sample_chars))
+    known = written(short.select("doc_id", "order").join(chosen.select("doc_id", "toxic"), "doc_id")
+                    .groupBy("order").agg(F.max("toxic").alias("toxic")), "labelled-texts")
+    clean, toxic = (known.where(F.col("toxic") == k).count() for k in (0, 1))
+    half = sample_docs // 2
+    picked = [known.where(F.col("toxic") == k).orderBy("order").limit(max(half, sample_docs - other))
+              for k, other in ((0, toxic), (1, clean))]
+    rows = (short.join(F.broadcast(picked[0].unionByName(picked[1])), "order").select("text", "toxic").distinct()
+            .orderBy("text").collect())
+    return learn([r.text for r in rows], [r.toxic for r in rows], toxic / max(clean + toxic, 1))
 
 
 def scored(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:

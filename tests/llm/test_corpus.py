@@ -159,6 +159,15 @@ def test_toxic_words_are_learnt_and_marked(spark):
         assert all(r.text[s.start:s.end] == "zurk" for s in r.toxic_spans)
 
 
+def test_rare_toxic_labels_are_enough(spark):
+    rng = random.Random(9)  # texts and insult are invented for the test; one in a hundred is toxic
+    rows = [(k, _words(rng, 15) + (" zurk " + _words(rng, 3) if k % 100 == 0 else ""), int(k % 100 == 0)) for k in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn_from(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), F.col("doc_id") < 6000, sample_docs=400)
+    held = toxicity.scored(docs.where("doc_id >= 6000"), model).collect()
+    assert all((r.toxicity >= 0.5) == (r.toxic == 1) for r in held)
+
+
 def test_secrets_keep_every_pattern_match(spark):
     # Made-up credentials.
     texts = ['é token = "abcdefgh12" x', "password: short", "AKIA" + "Q7" * 8, "f" * 32 + " g", None, "", "plain words only"] * 3
