@@ -19,25 +19,37 @@ from hostlens.sources.tables import table
 FEMALE = ("Anna", "Clara", "Elena", "Emma", "Julia", "Laura", "Maria", "Nora", "Paula", "Sofia")
 MALE = ("Adam", "Bruno", "David", "Felix", "Hugo", "Jonas", "Leo", "Martin", "Oscar", "Simon")
 FEMALE_TITLES, MALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra", "Mr|Herr|Monsieur|Señor|Sr"
+#: Phone numbers: with a plus sign and 8 to 15 digits; three, three and four digits; or a leading zero and parts, but no date.
+PHONE = "|".join([
+    r"(?<![\w+])\+\d(?:[ ./-]?\(?\d\)?(?:(?<=\)) )?){7,14}(?!\d)",
+    r"(?:(?<![\w.,/:+-])1[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}(?!\d)",
+    r"(?<![\w.,/:+-])(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?![\d]|[.,:/-]\d)",
+    r"(?<![\w.,/:+-])(?!\d\d[ ./-]\d\d[ ./-](?:19|20)\d\d(?!\d))"
+    r"(?:\(0\d{1,4}\) ?|0\d{2,4}[ ./-]|0\d[ .-](?=(?:[ .-]?\d){7}))\d(?:[ ./-]?\d){5,9}(?!\d)",
+])
+#: What stays of a phone number: the country code, and the zero or one dialled before national numbers.
+PHONE_PREFIX = (r"^(?:(?:\+|00)(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})[ ./-]?(?:\(0\))?"
+                r"|1[ .-]?(?=\(?\d{3}\)?[ .-])|\(?0)")
 #: One alternative per kind: e-mail, IP address, card number, phone number, name behind a title.
 PATTERN = "|".join([
     r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)",
     r"(?<!\d)\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\d)",
-    r"(?:(?<!\d)\+\d{1,3}[ -]?)?\(\d{3}\)[ -]?\d{3}-\d{4}(?!\d)",
+    PHONE,
     rf"\b(?:{FEMALE_TITLES}|{MALE_TITLES})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 ])
 
 
 def _kind(found: Column) -> Column:
-    return (F.when(found.contains("@"), "email").when(found.rlike(r"^[\d.]+$") & found.contains("."), "ip")
-            .when(found.rlike(r"^[\d -]+$"), "card").when(found.rlike(r"\d"), "phone").otherwise("name"))
+    return (F.when(found.contains("@"), "email").when(found.rlike(r"^(?:\d{1,3}\.){3}\d{1,3}$"), "ip")
+            .when(found.rlike(r"^(?:\d{4}[ -]?){4}$"), "card").when(found.rlike(r"\d"), "phone").otherwise("name"))
 
 
 def _identity(found: Column, kind: Column) -> Column:
     """What all notations of one value share."""
     digits = F.regexp_replace(found, r"\D", "")
-    return (F.when(kind == "phone", F.right(digits, F.lit(10))).when(kind == "card", digits).otherwise(F.lower(found)))
+    national = F.regexp_replace(F.regexp_replace(found, PHONE_PREFIX, ""), r"\D", "")
+    return (F.when(kind == "phone", national).when(kind == "card", digits).otherwise(F.lower(found)))
 
 
 def _surrogate(found: Column, kind: Column, identity: Column, key: str, attempt: Column) -> Column:
@@ -61,8 +73,7 @@ def _surrogate(found: Column, kind: Column, identity: Column, key: str, attempt:
     domain_end = F.regexp_extract(found, r"\.[^.]*$", 0)
     email = F.concat(rewritten(F.expr("left(found, length(found) - length(regexp_extract(found, '[.][^.]*$', 0)))")), domain_end)
     octets = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: (draw(i.cast("string"), 254) + 1).cast("string")), ".")
-    country = F.regexp_extract(found, r"^[^(]*", 0)
-    phone = F.concat(country, rewritten(F.regexp_extract(found, r"\(.*$", 0)))
+    phone = F.concat(F.regexp_extract(found, PHONE_PREFIX, 0), rewritten(F.regexp_replace(found, PHONE_PREFIX, "")))
     title = F.regexp_extract(found, r"^\S+ ", 0)
     given = F.when(title.rlike(f"^(?:{FEMALE_TITLES})\\b"), F.element_at(F.lit(list(FEMALE)), draw(F.lit("given"), 10) + 1)).otherwise(
         F.element_at(F.lit(list(MALE)), draw(F.lit("given"), 10) + 1))
