@@ -3,7 +3,8 @@
 Found are e-mail addresses, phone and card numbers, IP addresses and names behind a
 title. Each distinct one gets a replacement derived from a secret key: digits stay
 digits, letters stay letters of the same case, titles and with them the gender stay,
-and given names are replaced by given names of that gender. The same person or
+and given names are replaced by given names of that gender. A name found behind a
+title is replaced in the whole document, also without the title. The same name or
 number gets the same surrogate everywhere, also in another notation. Surrogates that
 meet each other, or a real value, are drawn again, so different values stay different.
 """
@@ -13,12 +14,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostlens.llm.native import filled, written
+from hostlens.llm.native import filled, once, written
 from hostlens.sources.tables import table
 
 FEMALE = ("Anna", "Clara", "Elena", "Emma", "Julia", "Laura", "Maria", "Nora", "Paula", "Sofia")
 MALE = ("Adam", "Bruno", "David", "Felix", "Hugo", "Jonas", "Leo", "Martin", "Oscar", "Simon")
-FEMALE_TITLES, MALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra", "Mr|Herr|Monsieur|Señor|Sr"
+FEMALE_TITLES, MALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra", "Mr|Herrn|Herr|Monsieur|Señor|Sr"
+TITLES = rf"\b(?:(?:{FEMALE_TITLES}|{MALE_TITLES}|Dr|Prof|Professor)\.? )+"
+#: One given name or surname in any script, with inner capitals, hyphens and apostrophes, but no possessive s.
+NAME = r"[\p{Lu}\p{Lt}\p{Lo}][\p{L}\p{M}]*+(?:['’-](?!s\b)[\p{L}\p{M}]++)*+"
+_BETWEEN = r"(?:\p{Lu}\. ?)*(?:(?:von|van|zu|de|der|den|del|di|da|du|la|le|el|al|bin|ten|ter) )*"
+TITLED = rf"{TITLES}{_BETWEEN}{NAME}(?: {_BETWEEN}{NAME}){{0,2}}"
 #: Phone numbers: with a plus sign and 8 to 15 digits; three, three and four digits; or a leading zero and parts, but no date.
 PHONE = "|".join([
     r"(?<![\w+])\+\d(?:[ ./-]?\(?\d\)?(?:(?<=\)) )?){7,14}(?!\d)",
@@ -30,26 +36,60 @@ PHONE = "|".join([
 #: What stays of a phone number: the country code, and the zero or one dialled before national numbers.
 PHONE_PREFIX = (r"^(?:(?:\+|00)(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})[ ./-]?(?:\(0\))?"
                 r"|1[ .-]?(?=\(?\d{3}\)?[ .-])|\(?0)")
-#: One alternative per kind: e-mail, IP address, card number, phone number, name behind a title.
+#: One alternative per kind: e-mail, IP address, card number, phone number. Names differ by document.
 PATTERN = "|".join([
     r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)",
     r"(?<!\d)\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\d)",
     PHONE,
-    rf"\b(?:{FEMALE_TITLES}|{MALE_TITLES})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 ])
 
 
+def _people(text: Column) -> Column:
+    """The names behind titles, longest first: size (negative), name, and role (family, female, male or given)."""
+    def named(titled: Column) -> Column:
+        title = F.regexp_extract(titled, TITLES, 0)
+        role = (F.when(title.rlike(rf"\b(?:{FEMALE_TITLES})\b"), "female").when(title.rlike(rf"\b(?:{MALE_TITLES})\b"), "male")
+                .otherwise("given"))
+        names = F.regexp_extract_all(F.regexp_replace(F.regexp_replace(titled, TITLES, ""), r"\b\p{Lu}\. ?", ""), F.lit(NAME), F.lit(0))
+        return once(names, lambda names: F.transform(names, lambda name, k: F.struct(
+            (-F.length(name)).alias("size"), name.alias("name"), F.when(k == F.size(names) - 1, "family").otherwise(role).alias("role"))))
+
+    return F.array_sort(F.array_distinct(F.flatten(F.transform(
+        F.array_distinct(F.regexp_extract_all(text, F.lit(TITLED), F.lit(0))), named))))
+
+
+def _pattern(names: Column, whole: bool = False) -> Column:
+    """What to replace in a document with these ``names``, joined by bars; ``whole`` takes neighbouring names together."""
+    one = F.concat(F.lit(r"(?<![\p{L}\p{M}])(?:"), names, F.lit(r")(?![\p{L}\p{M}])"))
+    more = F.concat(F.lit("(?: "), one, F.lit(")*")) if whole else F.lit("")
+    return F.when(names == "", F.lit(PATTERN)).otherwise(F.concat(F.lit(PATTERN + "|"), one, more))
+
+
+def _found(text: Column) -> Column:
+    """names (joined by bars), n_places, and all_found in order; names there have their role and a colon before them."""
+    def search(people: Column) -> Column:
+        def role(value: Column) -> Column:
+            return F.get(F.filter(people, lambda p: p["name"] == value), F.lit(0))["role"]
+
+        return once(F.array_join(F.array_distinct(people["name"]), "|"), lambda names: F.struct(
+            names.alias("names"), F.size(F.regexp_extract_all(text, _pattern(names, True), F.lit(0))).alias("n_places"),
+            F.transform(F.regexp_extract_all(text, _pattern(names), F.lit(0)),
+                        lambda value: F.concat_ws(":", role(value), value)).alias("all_found")))
+
+    return once(_people(text), search)
+
+
 def _kind(found: Column) -> Column:
-    return (F.when(found.contains("@"), "email").when(found.rlike(r"^(?:\d{1,3}\.){3}\d{1,3}$"), "ip")
-            .when(found.rlike(r"^(?:\d{4}[ -]?){4}$"), "card").when(found.rlike(r"\d"), "phone").otherwise("name"))
+    return (F.when(found.contains(":"), F.substring_index(found, ":", 1)).when(found.contains("@"), "email").when(found.rlike(r"^(?:\d{1,3}\.){3}\d{1,3}$"), "ip")
+            .when(found.rlike(r"^(?:\d{4}[ -]?){4}$"), "card").otherwise("phone"))
 
 
 def _identity(found: Column, kind: Column) -> Column:
     """What all notations of one value share."""
     digits = F.regexp_replace(found, r"\D", "")
     national = F.regexp_replace(F.regexp_replace(found, PHONE_PREFIX, ""), r"\D", "")
-    return (F.when(kind == "phone", national).when(kind == "card", digits).otherwise(F.lower(found)))
+    return (F.when(kind == "phone", national).when(kind == "card", digits).otherwise(F.lower(F.substring_index(found, ":", -1))))
 
 
 def _surrogate(found: Column, kind: Column, identity: Column, key: str, attempt: Column) -> Column:
@@ -74,14 +114,14 @@ def _surrogate(found: Column, kind: Column, identity: Column, key: str, attempt:
     email = F.concat(rewritten(F.expr("left(found, length(found) - length(regexp_extract(found, '[.][^.]*$', 0)))")), domain_end)
     octets = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: (draw(i.cast("string"), 254) + 1).cast("string")), ".")
     phone = F.concat(F.regexp_extract(found, PHONE_PREFIX, 0), rewritten(F.regexp_replace(found, PHONE_PREFIX, "")))
-    title = F.regexp_extract(found, r"^\S+ ", 0)
-    given = F.when(title.rlike(f"^(?:{FEMALE_TITLES})\\b"), F.element_at(F.lit(list(FEMALE)), draw(F.lit("given"), 10) + 1)).otherwise(
-        F.element_at(F.lit(list(MALE)), draw(F.lit("given"), 10) + 1))
-    names = F.split(found, " ")
-    family = rewritten(F.element_at(names, -1))
-    name = F.concat(title, F.when(F.size(names) > 2, F.concat(given, F.lit(" "))).otherwise(""), family)
+    # Each further attempt joins one more given name, and every fourth makes a surname longer, so that none run out.
+    again, both = attempt.cast("int"), FEMALE + MALE
+    given = F.array_join(F.transform(F.sequence(F.lit(0), again), lambda k: F.element_at(
+        F.when(kind == "female", F.lit(list(FEMALE * 2))).when(kind == "male", F.lit(list(MALE * 2))).otherwise(F.lit(list(both))),
+        draw(F.concat(F.lit("given"), k.cast("string")), len(both)) + 1)), "-")
+    family = rewritten(F.concat(F.substring_index(found, ":", -1), F.repeat(F.lit("a"), F.floor(again / 4).cast("int"))))
     return (F.when(kind == "email", email).when(kind == "ip", octets).when(kind == "phone", phone)
-            .when(kind == "card", rewritten(found)).otherwise(name))
+            .when(kind == "card", rewritten(found)).when(kind == "family", family).otherwise(given))
 
 
 def surrogate_table(found: DataFrame, key: str) -> DataFrame:
@@ -89,7 +129,7 @@ def surrogate_table(found: DataFrame, key: str) -> DataFrame:
     kind = _kind(F.col("found"))
     known = written(found.select("found").distinct().select(
         "found", kind.alias("kind"), _identity(F.col("found"), kind).alias("identity")), "personal-data")
-    real = known.select("kind", F.col("identity").alias("drawn")).distinct()
+    real = known.where(~F.col("kind").isin("female", "male", "given")).select("kind", F.col("identity").alias("drawn")).distinct()
     attempts = known.select("kind", "identity").distinct().withColumn("attempt", F.lit(0))
     while True:
         # Notations of a value differ in their format alone, so each is drawn the same.
@@ -112,22 +152,23 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
 
     Text without any stays as it is, null included; equal texts stay equal.
     """
-    text_key, pattern = F.md5(filled(F.col("text"))), F.lit(PATTERN)
+    text_key = F.md5(filled(F.col("text")))
     places = written(
-        docs.select(text_key.alias("text_key"), F.regexp_extract_all(F.col("text"), pattern, F.lit(0)).alias("all_found"))
-        .where(F.size("all_found") > 0).distinct()
-        .select("text_key", F.posexplode("all_found").alias("place", "found")), "personal-data-places")
+        docs.select(text_key.alias("text_key"), _found(F.col("text")).alias("own"))
+        .where(F.size("own.all_found") > 0).distinct()
+        .select("text_key", "own.names", "own.n_places", F.posexplode("own.all_found").alias("place", "found")), "personal-data-places")
     replaced = written(
-        places.join(surrogate_table(places, key), "found").groupBy("text_key")
+        places.join(surrogate_table(places, key), "found").groupBy("text_key", "names", "n_places")
         .agg(F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias("sorted"))
-        .select(F.col("text_key").alias("__text_key"), F.col("sorted.surrogate").alias("__surrogates")), "replacements")
-    rebuilt = F.array_join(F.zip_with(F.split(F.col("text"), PATTERN, -1), F.col("__surrogates"),
+        .select(F.col("text_key").alias("__text_key"), F.col("names").alias("__names"), F.col("n_places").alias("__n_places"),
+                F.col("sorted.surrogate").alias("__surrogates")), "replacements")
+    rebuilt = F.array_join(F.zip_with(F.split(F.col("text"), _pattern(F.col("__names")), -1), F.col("__surrogates"),
                                       lambda piece, new: F.concat(piece, F.coalesce(new, F.lit("")))), "")
     other = [c for c in docs.columns if c != "text"]
     return (docs.join(replaced, text_key == F.col("__text_key"), "left")
             .withColumn("__new_text", F.when(F.col("__surrogates").isNull(), F.col("text")).otherwise(rebuilt))
             .select(*other, F.col("__new_text").alias("text"),
-                    F.coalesce(F.size("__surrogates"), F.lit(0)).alias("__n_replaced")).select(*docs.columns, "__n_replaced"))
+                    F.coalesce("__n_places", F.lit(0)).alias("__n_replaced")).select(*docs.columns, "__n_replaced"))
 
 
 def surrogates_job(spark: SparkSession, data_dir: str, key: str = "hostlens") -> DataFrame:

@@ -224,6 +224,19 @@ def test_phone_numbers_are_found_in_all_notations(spark):
     assert len({n[-10:] for n in national[:6]}) == 1 and len({n[-9:] for n in national[6:11]}) == 1 and national[11][-9:] == national[12][-9:]
 
 
+def test_found_names_are_replaced_whole_and_everywhere_in_a_document(spark):
+    # Made-up people.
+    texts = ["Mr John McDonald-Jones came. John McDonald-Jones left, and Mr McDonald-Jones's dog, too.", "Dr. O'Brien and Frau Łucja Żak, Żak again",
+             "Mr Иван Петров, Петров", "Smith and John stay"] + [f"Mrs {g} Li" for g in ("Ada", "Bea", "Cleo", "Dora", "Edda", "Fee", "Gry", "Hedda", "Ida", "Jo", "Kim", "Lea")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = sorted(surrogates.with_surrogates(docs, "key").collect())
+    new = [r.text for r in rows]
+    given, family = re.fullmatch(r"Mr (\S+) (\S+) came\. \1 \2 left, and Mr \2's dog, too\.", new[0]).groups()
+    assert not re.search("John|Mc|Donald|Jones", new[0]) and re.fullmatch("[A-Z][a-z][A-Z][a-z]{5}-[A-Z][a-z]{4}", family)
+    assert not re.search("Brien|Łucja|Żak|Иван|Петров", " ".join(new)) and new[3] == texts[3]
+    assert len(set(new[4:])) == 12 and [r["__n_replaced"] for r in rows[:4]] == [3, 3, 2, 0]
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.where("false")
     for result in (exact_dedup.exact_groups(none), near_dedup.similar_documents(none), mixing.mix(none),
