@@ -35,7 +35,7 @@ PHONE = "|".join([
 ])
 #: What stays of a phone number: the country code, and the zero or one dialled before national numbers.
 PHONE_PREFIX = (r"^(?:(?:\+|00)(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})[ ./-]?(?:\(0\))?"
-                r"|1[ .-]?(?=\(?\d{3}\)?[ .-])|\(?0)")
+                r"|1[ .-]?(?=\(?\d{3}\)?[ .-])|(?!\(0\d\d\)[ .-]?\d{3}-\d{4}$)\(?0)")
 #: One alternative per kind: e-mail, IP address, card number, phone number. Names differ by document.
 PATTERN = "|".join([
     r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",

@@ -213,7 +213,8 @@ def test_surrogates_keep_format_and_identity(spark):
 def test_phone_numbers_are_found_in_all_notations(spark):
     # Made-up numbers.
     phones = ["555-123-4567", "+1 555 123 4567", "(555) 123 4567", "555.123.4567", "1-555-123-4567", "+1 (555) 123-4567", "+49 30 1234567",
-              "+49 (0)30 1234567", "030 1234567", "(030) 1234567", "030/1234567", "06 12 34 56 78", "+33 6 12 34 56 78", "+4930123456"]
+              "+49 (0)30 1234567", "030 1234567", "(030) 1234567", "030/1234567", "06 12 34 56 78", "+33 6 12 34 56 78", "+4930123456",
+              "(017) 555-7713", "+1 (017) 555-7713"]
     others = ["2023-01-02 10:30", "01.02.2023 10:30", "01/02/2023", "02-03-2023", "1234567", "1,234,567.89", "0.123456789", "2019-2023",
               "1234567890", "12 345 678", "978-0-306-40615-7", "+5 points"]
     docs = spark.createDataFrame([(k, f"at {t}, then") for k, t in enumerate(phones + others)], "doc_id long, text string")
@@ -222,6 +223,7 @@ def test_phone_numbers_are_found_in_all_notations(spark):
     assert new[len(phones):] == others
     national = [re.sub(r"\D", "", n) for n in new]
     assert len({n[-10:] for n in national[:6]}) == 1 and len({n[-9:] for n in national[6:11]}) == 1 and national[11][-9:] == national[12][-9:]
+    assert national[14] == national[15][-10:]
 
 
 def test_found_names_are_replaced_whole_and_everywhere_in_a_document(spark):
