@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 #: A word with the blanks before it, or the blanks at the end of a text.
 WORD = re.compile(r"\s*\S+|\s+")
 _CUT = re.compile(r"(?<=\S)\s")
-#: Distinct words whose ids a task remembers.
+#: Distinct words whose ids a process remembers. Common ones come early, so later ones are not kept.
 REMEMBERED = 300_000
 #: Characters of a text that are cut into words at once.
 PART_CHARS = 1 << 20
@@ -65,39 +66,47 @@ class WordEncoder:
         self._closes[[k for token, k in tokens.items() if token.endswith("</w>")]] = True
         # End marks also stand between letters and punctuation.
         self._marked_ends = bool(self._closes.any())
-        self._simple = re.compile(r" [^\W\d_]+[!-/:-@\[-`{-~]*" if self._marked_ends else r" \S+")
+        self._simple = re.compile(r"^ [^\W\d_]+[!-/:-@\[-`{-~]*$" if self._marked_ends else r"^ \S+$", re.MULTILINE)
         self._known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, dtype="<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words, most of them many at a time, which is several times faster."""
-        simple, alone = [], []
-        for word in words:
-            (simple if self._simple.fullmatch(word) else alone).append(word)
+    def _learn(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of ``words``, most of which are encoded many at a time. That is several times faster."""
+        found: dict[str, bytes] = {}
+        simple = self._simple.findall("\n".join(words))
         groups = [simple[k : k + _TOGETHER] for k in range(0, len(simple), _TOGETHER)]
         for group, ids in zip(groups, self._ids(["".join(g) for g in groups])):
             first = self._opens[ids]
             first[1:] |= self._closes[ids[:-1]]
             first[:1] = True
             starts = np.flatnonzero(first)
-            marks = np.cumsum([0, *(2 if self._marked_ends and not w[-1].isalpha() else 1 for w in group)])
-            if len(starts) != marks[-1]:
-                alone += group
-                continue
-            raw, starts = ids.tobytes(), (starts[marks[:-1]] * 4).tolist()
-            self._known.update(zip(group, (raw[a:b] for a, b in zip(starts, [*starts[1:], len(raw)]))))
-        self._known.update(zip(alone, (ids.tobytes() for ids in self._ids(alone))))
+            if self._marked_ends:
+                # Punctuation behind the letters has an end mark of its own.
+                marks = np.cumsum([0, *(1 if word[-1].isalpha() else 2 for word in group)])
+                starts = starts[marks[:-1]] if len(starts) == marks[-1] else starts[:0]
+            if len(starts) == len(group):
+                raw, starts = ids.tobytes(), (starts * 4).tolist()
+                found.update(zip(group, map(raw.__getitem__, map(slice, starts, [*starts[1:], len(raw)]))))
+        alone = list(words.difference(found))
+        found.update(zip(alone, (ids.tobytes() for ids in self._ids(alone))))
+        return found
 
     def _encode_together(self, texts: list[str]) -> list[bytes]:
-        words = [WORD.findall(text) for text in texts]
-        new = set().union(*words).difference(self._known)
-        if len(self._known) + len(new) > REMEMBERED:
-            self._known.clear()
-            new = set().union(*words)
-        self._learn(list(new))
-        return [b"".join(map(self._known.__getitem__, w)) for w in words]
+        words, ends = [], [0]
+        for text in texts:
+            words += WORD.findall(text)
+            ends.append(len(words))
+        ids = list(map(self._known.get, words))
+        unknown = [k for k, found in enumerate(ids) if found is None]
+        if unknown:
+            new = self._learn({words[k] for k in unknown})
+            for k in unknown:
+                ids[k] = new[words[k]]
+            if len(self._known) < REMEMBERED:
+                self._known.update(new)
+        return [b"".join(ids[a:b]) for a, b in zip(ends, ends[1:])]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes. Pass texts of a few megabytes at a time; a longer one is encoded in parts."""
@@ -106,3 +115,9 @@ class WordEncoder:
         if len(texts) == 1:
             return [b"".join(ids for part in parts(texts[0]) for ids in self._encode_together([part]))]
         return self._encode_together(texts)
+
+
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this process, which tasks share one after the other."""
+    return WordEncoder(path)

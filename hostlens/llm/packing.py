@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostlens.llm.encoding import WordEncoder, text_slices
+from hostlens.llm.encoding import text_slices, word_encoder
 from hostlens.sources.tables import table
 
 LENGTH = 2048
@@ -147,7 +147,7 @@ def packed(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_id: int =
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, packer = WordEncoder(tokenizer), Packer(length)
+        encoder, packer = word_encoder(tokenizer), Packer(length)
         end = np.array([end_id], dtype="<u4").tobytes()
         next_id = TaskContext.get().partitionId() << 40
 
