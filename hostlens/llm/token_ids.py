@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hostlens.llm.encoding import text_slices, word_encoder
 from hostlens.llm.native import filled
-from hostlens.llm.rolling import Texts, slices
 from hostlens.sources.tables import run_folder, table
 
 #: Ids per word for each selector; each id takes 60 // count bits.
@@ -27,8 +27,6 @@ WIDTHS = 60 // COUNTS
 #: A word with this selector is followed by one whole 64-bit value.
 ESCAPE = 15
 END_ID = 0
-#: Distinct pieces whose ids a task remembers.
-REMEMBERED = 400_000
 #: Text bytes per block.
 BLOCK_BYTES = 1 << 19
 
@@ -89,93 +87,6 @@ def unpack(words: np.ndarray) -> np.ndarray:
     return out
 
 
-def _pieces(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Cut texts where every byte-level tokenizer cuts: before a blank that follows a visible character.
-
-    Returns the bounds of the pieces, and the index of each text's first piece.
-    Cuts follow ASCII and accented Latin letters only; other characters may
-    themselves be blanks, and longer pieces are no less right.
-    """
-    data = texts.data
-    cut = np.zeros(len(data) + 1, dtype=bool)
-    seen = (data > 0x20) & (data < 0x7F)
-    seen[1:] |= data[:-1] == 0xC3
-    cut[1:-1] = (data[1:] == 0x20) & seen[:-1]
-    cut[texts.offsets] = True
-    bounds = np.flatnonzero(cut)
-    return bounds, np.searchsorted(bounds, texts.offsets)
-
-
-class Encoder:
-    """Token ids of many texts, encoding each distinct piece once."""
-
-    def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
-        tokens = self._tokenizer.get_vocab()
-        #: Whether each token starts with a blank, which the byte-level alphabet writes as this letter.
-        self._opens = np.zeros(max(tokens.values()) + 1, dtype=bool)
-        self._opens[[k for token, k in tokens.items() if token.startswith("\u0120")]] = True
-        self._clear()
-
-    def _clear(self) -> None:
-        """Forget all pieces. Known ones are kept by ascending hash, with the place of their ids in ``_ids``."""
-        self._hashes, self._begins, self._sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self._ids = np.zeros(0, np.uint32)
-
-    def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> None:
-        """Encode pieces that are not known yet.
-
-        Pieces with a blank at their start only are encoded as one text: it is cut
-        into the same pieces, and just their first tokens start with a blank.
-        """
-        blanks = np.flatnonzero(data == 0x20)
-        last = data[ends - 1]
-        joined = (data[starts] == 0x20) & (np.searchsorted(blanks, ends) - np.searchsorted(blanks, starts) == 1) & (last > 0x20) & (last < 0x7F)
-        raw = data.tobytes()
-        texts, sizes = [], []
-        chained = np.flatnonzero(joined)
-        for k in range(0, len(chained), 256):
-            texts.append(b"".join(raw[a:b] for a, b in zip(starts[chained[k : k + 256]].tolist(), ends[chained[k : k + 256]].tolist())))
-        chains = len(texts)
-        texts += [raw[a:b] for a, b in zip(starts[~joined], ends[~joined])]
-        found = [np.array(x.ids, dtype=np.uint32) for x in self._tokenizer.encode_batch_fast(
-            [t.decode("utf-8", "replace") for t in texts], add_special_tokens=False)]
-        for ids in found[:chains]:
-            sizes.append(np.diff(np.append(np.flatnonzero(self._opens[ids]), len(ids))))
-        sizes = np.concatenate([*sizes, [len(x) for x in found[chains:]]]).astype(np.int64)
-        begins = len(self._ids) + np.cumsum(sizes) - sizes
-        self._ids = np.concatenate([self._ids, *found])
-        all_hashes = np.concatenate([self._hashes, hashes[joined], hashes[~joined]])
-        order = np.argsort(all_hashes, kind="stable")
-        self._hashes = all_hashes[order]
-        self._begins = np.concatenate([self._begins, begins])[order]
-        self._sizes = np.concatenate([self._sizes, sizes])[order]
-
-    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """All ids behind each other, with the end id after each text, and where each text's begin."""
-        bounds, first = _pieces(texts)
-        hashes, sample, piece = np.unique(texts.hashes(bounds[:-1], bounds[1:]), return_index=True, return_inverse=True)
-        if len(self._hashes) > REMEMBERED:
-            self._clear()
-        at = np.searchsorted(self._hashes, hashes)
-        new = np.append(self._hashes, np.uint64(0))[at] != hashes
-        if new.any():
-            self._learn(texts.data, bounds[sample[new]], bounds[sample[new] + 1], hashes[new])
-        at = np.searchsorted(self._hashes, hashes)
-        flat, begins, sizes = self._ids, self._begins[at], self._sizes[at]
-        # One end id follows the last piece of each text.
-        counts = sizes[piece] if len(piece) else np.zeros(0, np.int64)
-        before = np.concatenate([[0], np.cumsum(counts)])
-        starts = before[first] + np.arange(len(first))
-        out = np.full(int(before[-1]) + len(texts), END_ID, dtype=np.uint32)
-        owner = np.searchsorted(first, np.arange(len(piece)), side="right") - 1
-        to = np.repeat(before[:-1] + owner - before[:-1], counts) + np.arange(int(before[-1]))
-        out[to] = flat[np.repeat(begins[piece] - before[:-1], counts) + np.arange(int(before[-1]))] if len(piece) else 0
-        return out, starts
-
-
 BLOCKS = "part int, block int, doc_id array<long>, n_tokens array<long>, words binary"
 
 
@@ -191,16 +102,16 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer: str) -> None:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        # Each task has its own, so what it remembers goes with it.
-        encoder = Encoder(tokenizer)
+        encoder, end = word_encoder(tokenizer), np.array([END_ID], dtype="<u4").tobytes()
         part, block = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for row, end, texts in slices(batch.column(1), BLOCK_BYTES):
-                ids, starts = encoder.encode(texts)
+            for row, texts in text_slices(batch.column(1), BLOCK_BYTES):
+                ids = [found + end for found in encoder.encode(texts)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([part], pa.int32()), pa.array([block], pa.int32()),
-                     pa.array([batch.column(0).slice(row, end - row).to_pylist()], pa.list_(pa.int64())),
-                     pa.array([np.diff(starts)], pa.list_(pa.int64())), pa.array([pack(ids).tobytes()], pa.binary())],
+                     pa.array([batch.column(0).slice(row, len(texts)).to_pylist()], pa.list_(pa.int64())),
+                     pa.array([[len(found) // 4 for found in ids]], pa.list_(pa.int64())),
+                     pa.array([pack(np.frombuffer(b"".join(ids), dtype="<u4")).tobytes()], pa.binary())],
                     names=["part", "block", "doc_id", "n_tokens", "words"])
                 block += 1
 

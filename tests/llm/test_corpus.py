@@ -3,17 +3,18 @@
 import os
 import random
 import re
+import zlib
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from compare import assert_same
 from hostlens.llm import (decontamination, exact_dedup, language_model, mixing, near_dedup, repeated_passages, secrets,
                           surrogates, token_ids, toxicity)
-from hostlens.llm.rolling import slices
 from hostlens.llm.suffixes import suffix_array
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -126,16 +127,10 @@ def test_packed_ids_come_back():
 
 
 def test_token_files_hold_the_tokenizers_ids(docs, rows):
-    encoder = token_ids.Encoder(TOKENIZER)
-    odd = ["", " ", "a  b", "\n\n x  y 　z", "don't 12 é ü", "<|endoftext|> x", *[r[1] for r in rows if r[1]]]
-    for row, end, part in slices(pa.array(odd)):
-        ids, starts = encoder.encode(part)
-        for k in range(end - row):
-            plain = encoder._tokenizer.encode(odd[row + k], add_special_tokens=False).ids
-            assert ids[starts[k]:starts[k + 1]].tolist() == [*plain, 0]
-    start = 0
+    tokenizer, texts, start = Tokenizer.from_file(TOKENIZER), {r[0]: r[1] or "" for r in rows}, 0
     for r in token_ids.encoded(docs, TOKENIZER).orderBy("doc_id").collect():
-        assert r.start == start
+        ids = np.array([*tokenizer.encode(texts[r.doc_id], add_special_tokens=False).ids, 0], dtype="<u4")
+        assert (r.start, r.n_tokens, r.ids_crc32) == (start, len(ids), zlib.crc32(ids))
         start += r.n_tokens
 
 
