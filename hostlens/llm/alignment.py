@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +25,12 @@ from hostlens.sources.tables import table
 #: A word with the blanks before it. Only a space ends a word: one tokenizer joins other blanks with their neighbours.
 WORD = re.compile(r"\s*\S+(?:[^\S ]\s*\S+)*(?:\s+\Z)?|\s+")
 _CUT = re.compile(r"(?<=\S) ")
-#: Distinct words whose alignment a task remembers.
+#: Distinct words whose alignment a process remembers. Common ones come early, so later ones are not kept.
 REMEMBERED = 200_000
 #: Text bytes per block.
 BLOCK_BYTES = 1 << 21
 #: Words that are aligned as one text.
-_TOGETHER = 64
+_TOGETHER = 256
 
 BLOCKS = ("block long, documents array<struct<doc_id long, n_a long, n_b long, n_groups long, groups string, "
           "links array<int>, times array<int>>>, pairs array<struct<a int, b int, documents long>>")
@@ -57,9 +58,6 @@ class Aligner:
                          for token, k in self._a.get_vocab().items()}
         self._b_bytes = {k: bytes([int(piece[3:5], 16)]) if self._b.is_byte(k) else piece.replace("▁", " ").encode()
                          for k, piece in enumerate(self._b.id_to_piece(list(range(self._b.get_piece_size()))))}
-        self._clear()
-
-    def _clear(self) -> None:
         self._known: dict[str, int] = {}
         self._groups: list[str] = []
         #: Per word: tokens of a and of b, groups, and whether both give back its bytes.
@@ -110,18 +108,28 @@ class Aligner:
             bounds = [np.searchsorted(x, word_ends, side="right") for x in (a_ends, b_ends, shared, ends)]
             sizes.append(np.column_stack([*(np.diff(x, prepend=0) for x in bounds[:3]), np.ones(len(together), dtype=np.int64)]))
             counts.append(np.diff(bounds[3], prepend=0))
-            a_cuts, b_cuts = ([0, *np.searchsorted(x, shared, side="right").tolist()] for x in (a_ends, b_ends))
-            a_text, b_text = list(map(str, a_ids)), list(map(str, b_ids))
-            each = [f"{','.join(a_text[i:j])}|{','.join(b_text[k:m])}"
-                    for i, j, k, m in zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:])]
-            cuts = [0, *bounds[2].tolist()]
-            groups += [";".join(each[i:j]) for i, j in zip(cuts, cuts[1:])]
+            # Groups as text: the ids of a and then those of b, each with what stands behind it.
+            part = np.concatenate([2 * np.searchsorted(shared, a_ends), 2 * np.searchsorted(shared, b_ends) + 1])
+            place = np.argsort(part, kind="stable")
+            part = part[place]
+            marks = np.where(part == np.append(part[1:], -1), 0, 1 + part % 2)
+            written_ids = [f"{k}{',|;'[mark]}" for k, mark in zip(np.array(a_ids + b_ids)[place].tolist(), marks.tolist())]
+            cuts = [0, *(bounds[0] + bounds[1]).tolist()]
+            groups += ["".join(written_ids[i:j])[:-1] for i, j in zip(cuts, cuts[1:])]
         self._known.update(zip(order, range(len(self._groups), len(self._groups) + len(order))))
         self._groups += groups
         self._sizes = np.concatenate([self._sizes, *sizes])
         self._pairs = np.concatenate([self._pairs, *pairs])
         self._first = np.concatenate([self._first, self._first[-1] + np.cumsum(np.concatenate(counts))])
 
+    def _forget(self, after: int) -> None:
+        """Forget all words but the first ``after``."""
+        for word in list(self._known)[after:]:
+            del self._known[word]
+        del self._groups[after:]
+        self._sizes, self._first = self._sizes[:after], self._first[: after + 1]
+        self._pairs = self._pairs[: self._first[-1]]
+
     def _words(self, texts: list[str]) -> list[list[int]]:
         """The place of each text's words in what is known."""
         words = [WORD.findall(text) for text in texts]
@@ -138,8 +146,7 @@ class Aligner:
         and distinct pair in it, ordered by both, the text, the pair's place there
         and how often the text links it.
         """
-        if len(self._known) > REMEMBERED:
-            self._clear()
+        before = len(self._groups)
         known = self._words([" " + text if text else "" for text in texts]) if len(texts) != 1 else [
             [k for part in parts(" " + texts[0] if texts[0] else "", _CUT) for k in self._words([part])[0]]]
         known = [k if self._sizes[k, 3].all() else [] for k in known]
@@ -151,10 +158,18 @@ class Aligner:
         counts = self._first[word + 1] - self._first[word]
         at = np.arange(int(counts.sum())) + np.repeat(self._first[word] - (np.cumsum(counts) - counts), counts)
         pairs, place = np.unique(self._pairs[at], return_inverse=True)
+        if before >= REMEMBERED:
+            self._forget(before)
         held, times = np.unique(np.repeat(owner, counts) * max(len(pairs), 1) + place, return_counts=True)
         return totals, groups, pairs, held // max(len(pairs), 1), held % max(len(pairs), 1), times
 
 
+@cache
+def aligner_of(byte_level: str, pieces: str) -> Aligner:
+    """The aligner of this process, which tasks share one after the other."""
+    return Aligner(byte_level, pieces)
+
+
 def _lists(values: pa.Array, sizes: np.ndarray) -> pa.Array:
     """``values`` cut into lists of the given sizes."""
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), values)
@@ -177,7 +192,7 @@ def aligned_blocks(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        aligner, block = Aligner(byte_level, pieces), TaskContext.get().partitionId() << 32
+        aligner, block = aligner_of(byte_level, pieces), TaskContext.get().partitionId() << 32
         for batch in batches:
             for row, texts in text_slices(batch.column(1), BLOCK_BYTES):
                 totals, groups, pairs, owner, link, times = aligner.align(texts)

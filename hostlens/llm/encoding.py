@@ -7,6 +7,7 @@ here, so the ids of a text are those of its words behind each other.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from functools import cache
@@ -54,6 +55,8 @@ class WordEncoder:
     """
 
     def __init__(self, path: str) -> None:
+        # A task has one core, for which the library's threads would only compete.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)

@@ -75,6 +75,8 @@ def test_a_long_text_and_a_full_memory_change_nothing(monkeypatch):
     monkeypatch.setattr(alignment.parts, "__defaults__", (*alignment.parts.__defaults__[:-1], 50))
     aligner = alignment.Aligner(*FILES)
     aligner.align(["b c d e f g h i"])
+    aligner.align([text])
+    assert len(aligner._known) == 8
     alone = aligner.align([text])
     assert alone[0][0].tolist() == whole[0][0].tolist() and alone[1][0] == whole[1][0] and alone[1][0]
 
