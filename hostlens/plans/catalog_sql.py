@@ -91,3 +91,20 @@ SELECT region, base_name, snapshot_date, href FROM (
   FROM dated WHERE snapshot_date IS NOT NULL
 ) WHERE rn = 1
 """
+
+EXPORT_RECONCILIATION_SQL = f"""
+WITH listed AS (
+  SELECT region, snapshot_date, base_name, count(DISTINCT page_id) AS pages FROM (
+    SELECT *, TRY_CAST(regexp_extract(href, '/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/[^/]*/[^/]*$', 1) AS DATE) AS snapshot_date
+    FROM ({CATALOG_MANIFEST_SQL}) m
+  ) WHERE snapshot_date IS NOT NULL AND base_name IN ('listings.csv.gz', 'reviews.csv.gz')
+  GROUP BY region, snapshot_date, base_name
+), loaded AS (
+  SELECT split_part(source_file, '/', 1) AS region, CAST(split_part(source_file, '/', 2) AS DATE) AS snapshot_date,
+         split_part(source_file, '/', 3) AS base_name, count(*) AS n
+  FROM (SELECT source_file FROM raw_listings UNION ALL SELECT source_file FROM raw_reviews) GROUP BY ALL
+)
+SELECT region, snapshot_date, base_name, coalesce(pages, 0) AS pages, coalesce(n, 0) AS "rows",
+       CASE WHEN n IS NULL THEN 'missing' WHEN pages IS NULL THEN 'unlisted' ELSE 'loaded' END AS status
+FROM listed FULL JOIN loaded USING (region, snapshot_date, base_name)
+"""

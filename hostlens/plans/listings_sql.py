@@ -95,6 +95,8 @@ CLEAN_LISTINGS_SQL = f"SELECT {', '.join(CLEAN_COLUMNS)} FROM ({TYPED_LISTINGS_S
 _SNAPSHOT = ("CASE WHEN regexp_full_match(split_part(source_file, '/', 2), '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
              "THEN TRY_CAST(split_part(source_file, '/', 2) AS DATE) END")
 
+CLEAN_SNAPSHOTS_SQL = f"SELECT *, {_SNAPSHOT} AS snapshot_date FROM ({TYPED_LISTINGS_SQL}) t WHERE {_COMPLETE}"
+
 LISTING_SNAPSHOT_UPSERT_SQL = f"""
 SELECT {', '.join(CLEAN_COLUMNS)}, snapshot_date FROM (
   SELECT *, {_SNAPSHOT} AS snapshot_date,

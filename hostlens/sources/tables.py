@@ -43,3 +43,10 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new folder path, unique to this run, below the shared root."""
     return os.path.join(shared_root(spark), "hostlens", f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back, so that later steps reuse it."""
+    path = run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
