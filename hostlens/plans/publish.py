@@ -156,14 +156,17 @@ def clean_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return partitioned_scan(spark, out, S.CLEAN_LISTINGS_SCHEMA).select(*S.CLEAN_LISTING_COLUMNS)
 
 
-def listing_snapshot_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every export not yet applied into the current listings table and return it."""
+def listing_snapshot_upsert_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Merge every export not yet applied into the listings table kept in the folder ``store`` and return it.
+
+    Without a folder, a new table is made.
+    """
     from hostlens.sources.versioned import VersionedTable
 
     raw, cities = table(spark, data_dir, "raw_listings"), table(spark, data_dir, "cities")
-    store = VersionedTable(spark, run_folder(spark, "current_listings"))
-    store.merge_exports(L.clean_snapshots(raw, cities), L.upsert_listings)
-    return store.current().select(*S.CLEAN_LISTING_COLUMNS, "snapshot_date")
+    kept = VersionedTable(spark, store or run_folder(spark, "current_listings"))
+    kept.merge_exports(L.clean_snapshots(raw, cities), L.upsert_listings, files=raw)
+    return kept.current().select(*S.CLEAN_LISTING_COLUMNS, "snapshot_date")
 
 
 def final_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:

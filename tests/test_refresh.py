@@ -1,15 +1,19 @@
 """The monthly refresh: tables and log after all months, after a stop, and after a repeated run."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same, rows_of_spark
 from conftest import data_dir
+from hostlens.plans import listings as L
+from hostlens.plans.catalog import new_manifest_files_job
 from hostlens.plans.listings_sql import LISTING_SNAPSHOT_UPSERT_SQL
+from hostlens.plans.publish import listing_snapshot_upsert_job
 from hostlens.plans.publish_sql import FINAL_LISTINGS_BY_LISTING_SQL
 from hostlens.plans.refresh import RentalStore, monthly_refresh_job
 from hostlens.plans.refresh_sql import MONTHLY_REFRESH_SQL
 from hostlens.plans.reviews_sql import CLEAN_REVIEWS_SQL
-from hostlens.sources.versioned import Attempt
+from hostlens.sources.versioned import Attempt, VersionedTable
 
 
 def test_a_stopped_and_repeated_refresh_leaves_the_same_tables_and_log(spark, duck, tmp_path, monkeypatch):
@@ -52,3 +56,23 @@ def test_the_job_returns_the_log_and_leaves_a_finished_store_alone(spark, duck,
     for _ in range(2):
         assert_same(monthly_refresh_job(spark, data_dir(), str(tmp_path / "store")), duck, MONTHLY_REFRESH_SQL)
     assert len(list((tmp_path / "store").iterdir())) == 2
+
+
+def test_exports_merge_into_the_listings_that_a_store_has(spark, duck, tmp_path):
+    listings, cities = (spark.read.parquet(f"{data_dir()}/{name}.parquet") for name in ("raw_listings", "cities"))
+    path = str(tmp_path / "listings")
+    late = listings.where("split(source_file, '/')[1] >= '2019-06'")
+    VersionedTable(spark, path).merge_exports(L.clean_snapshots(late, cities), L.upsert_listings)
+    for _ in range(2):
+        assert_same(listing_snapshot_upsert_job(spark, data_dir(), path), duck, LISTING_SNAPSHOT_UPSERT_SQL)
+    assert VersionedTable(spark, path).committed_versions() == [1, 2]
+
+
+def test_files_listed_before_keep_their_first_page(spark, duck, tmp_path):
+    path = str(tmp_path / "files")
+    wanted = rows_of_spark(new_manifest_files_job(spark, data_dir()))
+    known = spark.createDataFrame(wanted[::2], "file_name string, region string, href string, first_page_id long, first_seen string")
+    VersionedTable(spark, path).commit(1, known.withColumn("first_seen", F.to_timestamp("first_seen")))
+    for _ in range(2):
+        assert rows_of_spark(new_manifest_files_job(spark, data_dir(), path)) == wanted
+    assert VersionedTable(spark, path).committed_versions() == [1, 2]
