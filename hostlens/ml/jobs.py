@@ -15,10 +15,12 @@ from hostlens.ml import evaluation as E
 from hostlens.ml import features as X
 from hostlens.ml import knn as K
 from hostlens.ml import models as M
+from hostlens.ml import stumps as B
 from hostlens.plans.publish import by_listing_frame
 from hostlens.schemas import FEATURE_COLUMNS
 from hostlens.sources.tables import run_folder, shared_root
 
+
 def _ensure_checkpoint_dir(spark):
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_root(spark))
@@ -72,7 +74,7 @@ class Prepared:
         return {
             "knn": K.knn_classify(self.scaled, FEATURE_COLUMNS),
             "random_forest": M.random_forest(self.assembled, 10, seed=0)[1],
-            "adaboost": M.adaboost(self.assembled, 10)[1],
+            "adaboost": B.adaboost(self.assembled, 10)[1],
             "svm_rbf": M.svm_rbf(self.assembled, FEATURE_COLUMNS)[1],
             "logistic_regression": M.logistic_regression(self.assembled)[1],
         }
@@ -85,6 +87,10 @@ class Prepared:
         return E.accuracy(predictions).select(F.lit(n).cast("int").alias("num_trees"), "split", "accuracy")
 
 
+    def candidates(self) -> DataFrame:
+        return M.host_candidates(self.features, FEATURE_COLUMNS)
+
+
 # ---- jobs -----------------------------------------------------------------
 
 def training_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +127,7 @@ def random_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adaboost_job(spark: SparkSession, data_dir: str) -> DataFrame:
     _ensure_checkpoint_dir(spark)
-    return M.adaboost(Prepared(spark, data_dir).assembled, 10)[1]
+    return B.adaboost(Prepared(spark, data_dir).assembled, 10)[1]
 
 
 def svm_rbf_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,3 +162,8 @@ def classify_hosts_job(spark: SparkSession, data_dir: str) -> DataFrame:
                         ("importances", prepared.importances()), ("final_model", prepared.final_scores())):
         frame.write.mode("errorifexists").parquet(f"{out}/{name}")
     return spark.read.parquet(f"{out}/model_scores")
+
+
+def superhost_candidates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which hosts look top-rated to a model that never saw them, but lack the label?"""
+    return Prepared(spark, data_dir).candidates()

@@ -1,8 +1,8 @@
 """The five classifiers, each fitted on train rows and applied to validation and test.
 
-Forest, logistic regression and the boosted stumps' base learner are MLlib
-estimators; boosting and the kernel approximation are thin loops and one
-Arrow-batched map around them. Only model parameters and per-round metrics
+Forest and logistic regression are MLlib estimators, and the kernel approximation
+is one Arrow-batched map before another. Boosted stumps are in ``stumps``, nearest
+neighbours in ``knn``. Only model parameters and per-round metrics
 reach the Spark driver.
 """
 
@@ -12,13 +12,15 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hostlens.ml.features import hash_bucket
+
 # Spark's deepest allowed tree; fully grown trees stop earlier on pure leaves.
 MAX_DEPTH = 30
 
@@ -47,6 +49,31 @@ def random_forest(data: DataFrame, num_trees: int = 10, seed: int = 0):
         vector_to_array("probability")[1].alias("probability"))
 
 
+def host_candidates(features: DataFrame, names, num_trees: int = 130, groups: int = 5, seed: int = 0) -> DataFrame:
+    """Rate every host by a forest that was fitted without its listings.
+
+    Hosts fall into ``groups`` by a hash; each group is scored by a forest of the
+    others. Returns per host: listings, label, mean probability of being top-rated, and
+    whether it looks so without the label.
+    """
+    data = VectorAssembler(inputCols=list(names), outputCol="features").transform(features).select(
+        "host_id", "label", F.col("label").cast("double").alias("y"), "features",
+        (hash_bucket("host_id") % groups).alias("fold")).cache()
+    scored = None
+    for fold in range(groups):
+        own, others = data.where(F.col("fold") == fold), data.where(F.col("fold") != fold)
+        if own.isEmpty() or others.isEmpty():
+            part = own.withColumn("probability", F.lit(None).cast("double"))
+        else:
+            part = forest(num_trees, len(names), seed).fit(others).transform(own).withColumn(
+                "probability", vector_to_array("probability")[1])
+        part = part.select("host_id", "label", "probability")
+        scored = part if scored is None else scored.unionByName(part)
+    hosts = scored.groupBy("host_id").agg(F.count(F.lit(1)).alias("listings"), F.max("label").alias("label"),
+                                          F.avg("probability").alias("probability"))
+    return hosts.withColumn("candidate", (F.col("label") == 0) & (F.coalesce("probability", F.lit(0.0)) > 0.5))
+
+
 def logistic_regression(data: DataFrame, c: float = 1.0):
     """L2 logistic regression; sum-of-losses penalty C maps to regParam = 1 / (C * n)."""
     n = data.where(F.col("split") == "train").count()
@@ -59,45 +86,6 @@ def logistic_regression(data: DataFrame, c: float = 1.0):
                               prob.alias("probability"))
 
 
-def adaboost(data: DataFrame, rounds: int = 10):
-    """Discrete boosting of weighted stumps; returns (stumps with alphas, predictions).
-
-    Each round fits a depth-1 tree on the weighted train rows, measures its
-    weighted error ``e`` with one aggregate, stops when ``e`` is 0 or at least
-    0.5, and reweights misclassified rows by ``exp(alpha)``. The weighted train
-    set is checkpointed each round so the lineage stays one round deep.
-    """
-    train = data.where(F.col("split") == "train").withColumn("w", F.lit(1.0)).checkpoint()
-    stumps = []
-    for t in range(rounds):
-        stump = DecisionTreeClassifier(featuresCol="features", labelCol="y", weightCol="w", maxDepth=1,
-                                       predictionCol="p").fit(train)
-        scored = stump.transform(train).withColumn("miss", (F.col("p") != F.col("y")).cast("double"))
-        row = scored.agg(F.sum(F.col("w") * F.col("miss")).alias("err"), F.sum("w").alias("tot")).first()
-        e = (row["err"] or 0.0) / row["tot"]
-        if e <= 0.0:
-            stumps.append((stump, 1.0))
-            break
-        if e >= 0.5:
-            if not stumps:
-                stumps.append((stump, 1.0))
-            break
-        alpha = math.log((1.0 - e) / e)
-        stumps.append((stump, alpha))
-        train = scored.select(
-            *[c for c in train.columns if c != "w"],
-            (F.col("w") * F.exp(F.lit(alpha) * F.col("miss")) / F.lit(row["tot"])).alias("w"),
-        ).checkpoint()
-    held = data.where(F.col("split") != "train")
-    score = F.lit(0.0)
-    for i, (stump, alpha) in enumerate(stumps):
-        col = f"p{i}"
-        held = stump.copy().setPredictionCol(col).setRawPredictionCol(f"raw{i}").setProbabilityCol(
-            f"prob{i}").transform(held)
-        score = score + F.lit(alpha) * F.when(F.col(col) == 1.0, 1.0).otherwise(-1.0)
-    return stumps, held.select("listing_id", "split", "label", F.when(score > 0, 1).otherwise(0).alias("prediction"))
-
-
 def _rff_map(weights: np.ndarray, offsets: np.ndarray):
     scale = math.sqrt(2.0 / weights.shape[1])
 
