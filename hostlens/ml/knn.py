@@ -5,15 +5,20 @@ Queries and train rows are cut into blocks of bounded size. Each
 where numpy computes the distances and keeps only the ``k`` closest train rows
 per query. The per-query candidates are then merged to the overall ``k``
 nearest (ties to the smaller train id) and vote. Exact search uses a single
-bucket; approximate search uses p-stable LSH buckets, so each query only meets
-train rows that share a bucket in some hash table. No task ever holds more than
-one query block and one train block, whatever the data size or bucket skew.
+bucket; approximate search has a bucket per cluster of train rows, so each query
+only meets the clusters around it. No task ever holds more than one query block
+and one train block, whatever the data size or bucket skew.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -110,44 +115,46 @@ def knn_classify(scaled: DataFrame, features, k: int = 5, block_rows: int = 20_0
         "listing_id", "split", "label", F.col("prediction").cast("int"))
 
 
-def lsh_buckets(x, dims: int, tables: int, projections: int, width: float, seed: int):
-    """Array of ``tables`` bucket keys: per table ``projections`` values floor((a.x + b) / width)."""
-    rng = np.random.default_rng(seed)
-    a = rng.normal(size=(tables, projections, dims))
-    b = rng.uniform(0, width, size=(tables, projections))
-    keys = []
-    for t in range(tables):
-        parts = [F.lit(str(t))]
-        for p in range(projections):
-            dot = F.aggregate(
-                F.zip_with(x, F.lit([float(v) for v in a[t, p]]).cast("array<double>"), lambda u, v: u * v),
-                F.lit(0.0), lambda acc, y: acc + y,
-            )
-            parts.append(F.floor((dot + F.lit(float(b[t, p]))) / F.lit(width)).cast("string"))
-        keys.append(F.concat_ws(":", *parts))
-    return F.array(*keys)
-
-
-def knn_classify_approx(scaled: DataFrame, features, k: int = 5, tables: int = 12, projections: int = 2,
-                        width: float = 4.0, seed: int = 11, block_rows: int = 20_000) -> DataFrame:
-    """Approximate k-nearest-neighbour vote searching only train rows that share an LSH bucket.
-
-    A query with fewer than ``k`` candidates votes among those it has; one with
-    none gets the train majority label.
-    """
-    data = scaled
-    dims = len(features)
-    buckets = lsh_buckets(_vec(features), dims, tables, projections, width, seed)
-    train = data.where(F.col("split") == "train").select(
-        F.col("listing_id").alias("id"), _vec(features).alias("x"), "label", F.explode(buckets).alias("bucket"))
-    queries = data.where(F.col("split") != "train").select(
-        F.col("listing_id").alias("id"), _vec(features).alias("x"), F.explode(buckets).alias("bucket"))
-    votes = _vote(_blocked_candidates(queries, train, k, block_rows), k)
-    majority = data.where(F.col("split") == "train").agg(
-        F.when(F.avg("label") > 0.5, 1).otherwise(0).alias("m"))
-    out = data.where(F.col("split") != "train").select("listing_id", "split", "label")
-    joined = out.join(votes, out["listing_id"] == votes["query_id"], "left")
-    fallback = majority.first()["m"]
-    return joined.select("listing_id", "split", "label",
-                         F.coalesce(F.col("prediction"), F.lit(fallback)).cast("int").alias("prediction"))
+def _nearest_centres(data: DataFrame, centres: np.ndarray, n: int) -> DataFrame:
+    """``data`` (with a vector ``x``) once per each of its ``n`` nearest ``centres``, as ``bucket``."""
+    sizes = (centres ** 2).sum(axis=1)
+    step = max(1, 4_000_000 // len(centres))
+
+    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            x = np.stack(batch["x"].to_numpy()) if len(batch) else np.zeros((0, centres.shape[1]))
+            found = []
+            for begin in range(0, len(x), step):
+                # Squared distances without what is the same for all centres.
+                apart = sizes - 2 * x[begin : begin + step] @ centres.T
+                found += list(np.argpartition(apart, n - 1, axis=1)[:, :n].astype(np.int32))
+            yield batch.assign(buckets=found)
 
+    schema = T.StructType([*data.schema.fields, T.StructField("buckets", T.ArrayType(T.IntegerType()))])
+    return data.mapInPandas(assign, schema).withColumn("bucket", F.explode("buckets")).drop("buckets")
+
+
+def knn_classify_approx(scaled: DataFrame, features, k: int = 5, probes: int = 6, fit_rows: int = 200_000,
+                        seed: int = 11, block_rows: int = 20_000) -> DataFrame:
+    """Approximate k-nearest-neighbour vote that searches only clusters of train rows around each query.
+
+    Train rows fall into about as many clusters as the root of their number, each to the
+    nearest centre; a query meets those of the ``probes`` centres nearest to it. The centres are fitted on ``fit_rows`` train rows, drawn at random where there are more. A
+    query with fewer than ``k`` candidates votes among those it has.
+    """
+    rows = scaled.select(F.col("listing_id").alias("id"), "split", "label", _vec(features).alias("x"))
+    train, queries = rows.where("split = 'train'").drop("split"), rows.where("split <> 'train'")
+    n = train.count()
+    out = queries.select(F.col("id").alias("listing_id"), "split", "label")
+    if not n:
+        return out.withColumn("prediction", F.lit(0))
+    sample = train.select(array_to_vector("x").alias("features"))
+    if n > fit_rows:
+        sample = sample.sample(fit_rows / n, seed)
+    clusters = max(1, math.isqrt(n))
+    centres = np.array(KMeans(k=clusters, maxIter=10, seed=seed).fit(sample).clusterCenters()) if clusters > 1 else np.zeros((1, len(features)))
+    votes = _vote(_blocked_candidates(_nearest_centres(queries.select("id", "x"), centres, min(probes, len(centres))),
+                                      _nearest_centres(train, centres, 1), k, block_rows), k)
+    majority = train.agg(F.when(F.avg("label") > 0.5, 1).otherwise(0)).first()[0]
+    return out.join(votes, out["listing_id"] == votes["query_id"], "left").select(
+        "listing_id", "split", "label", F.coalesce("prediction", F.lit(majority)).cast("int").alias("prediction"))

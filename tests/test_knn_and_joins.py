@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hostlens.ml import knn
 from hostlens.ml.knn import knn_classify, knn_classify_approx
 from hostlens.operators.joins import skew_join
 
@@ -48,12 +49,27 @@ def test_knn_blocks_do_not_change_result(spark):
     assert a == b
 
 
-def test_knn_approx_agrees_and_covers_every_query(spark):
-    df, rows = _points(spark, seed=9)
-    want = _brute(rows)
+def test_knn_approx_agrees_and_compares_fewer_pairs(spark, monkeypatch):
+    df, rows = _points(spark, n_train=900, n_query=200, seed=9)
+    want, pairs, blocked = _brute(rows), [], knn._blocked_candidates
+
+    def counted(queries, train, *more):
+        both = queries.groupBy("bucket").count().join(train.groupBy("bucket").agg(F.count("id").alias("n")), "bucket")
+        pairs.append(both.agg(F.sum(F.col("count") * F.col("n"))).first()[0])
+        return blocked(queries, train, *more)
+
+    monkeypatch.setattr(knn, "_blocked_candidates", counted)
     got = {r["listing_id"]: r["prediction"] for r in knn_classify_approx(df, FEATS).collect()}
     assert set(got) == set(want)
     assert sum(got[i] == want[i] for i in want) / len(want) >= 0.95
+    assert pairs[0] < 0.4 * 901 * 200
+
+
+@pytest.mark.parametrize("n_train", [0, 1, 3])
+def test_knn_approx_covers_every_query_of_few_train_rows(spark, n_train):
+    df, _ = _points(spark, n_train=5, n_query=8)
+    few = df.where(f"split <> 'train' OR listing_id < {n_train}")
+    assert knn_classify_approx(few, FEATS).where("prediction IN (0, 1)").count() == 8
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
