@@ -1,18 +1,17 @@
 """Review exports ingested as a stream and upserted by review id.
 
 Exports arrive as files in a folder. A file stream reads them, each micro-batch
-is validated like the batch cleaning job, and ``foreachBatch`` merges it into a
-versioned clean-reviews table: for every review id the row with the latest
-``scraped_at`` (then the greatest ``source_file``) wins, whatever the arrival
-order, and the earliest valid ``scraped_at`` is kept as ``first_scraped``.
-Version ``batch_id + 1`` is always derived from the newest version at or below
-``batch_id``, so a micro-batch replayed after a restart writes the same table
-again; the stream's checkpoint records which files were consumed. Late rows
-are applied like any other: nothing is dropped by a watermark.
-
-The merge rewrites the table each batch, which suits exports arriving every
-few hours; the per-listing aggregate is updated only for listings the batch
-touched.
+is validated like the batch cleaning job, and ``foreachBatch`` adds its rows to a
+store as a version of their own; earlier rows are not rewritten. Readers keep, for
+every review id, the row with the latest ``scraped_at`` (then the greatest
+``source_file``), whatever the arrival order, and its earliest valid ``scraped_at``
+as ``first_scraped``. Now and then a version also holds all rows merged, so that
+readers need only what came after it.
+
+Version ``batch_id + 1`` is always derived from the versions below it, so a
+micro-batch replayed after a restart writes the same rows again; the stream's
+checkpoint records which files were consumed. Late rows are applied like any
+other: nothing is dropped by a watermark.
 """
 
 from __future__ import annotations
@@ -25,18 +24,15 @@ from pyspark.sql import functions as F
 from hostlens import schemas as S
 from hostlens.functions.parsing import utc_date
 from hostlens.operators.sentiment import add_sentiment
-from hostlens.plans.reviews import listing_sentiment, qualifying_reviews
+from hostlens.plans.reviews import qualifying_reviews
 from hostlens.sources.versioned import VersionedTable
 
 STORE_COLUMNS = ["id", "listing_id", "review_date", "reviewer_id", "reviewer_name", "comments", "city",
                  "scraped_at", "source_file", "first_scraped"]
 
 
-def merge_reviews(current: DataFrame | None, valid_batch: DataFrame) -> DataFrame:
-    """Upsert validated rows into the review store by id (order-independent)."""
-    rows = valid_batch.withColumn("first_scraped", F.col("scraped_at")).select(*STORE_COLUMNS)
-    if current is not None:
-        rows = current.select(*STORE_COLUMNS).unionByName(rows)
+def latest_reviews(rows: DataFrame) -> DataFrame:
+    """One row per review id, the latest, with the earliest ``first_scraped`` of all its rows."""
     by_id = Window.partitionBy("id")
     ranked = rows.withColumns({
         "first_scraped": F.min("first_scraped").over(by_id),
@@ -45,6 +41,54 @@ def merge_reviews(current: DataFrame | None, valid_batch: DataFrame) -> DataFram
     return ranked.where("__r = 1").drop("__r")
 
 
+class ReviewStore:
+    """Streamed reviews in the folder ``path``; every ``merge_every``-th version holds all rows merged."""
+
+    def __init__(self, spark: SparkSession, path: str, merge_every: int = 20) -> None:
+        self.versions, self.merge_every = VersionedTable(spark, path), merge_every
+
+    def _rows(self, below: int | None = None) -> DataFrame | None:
+        """Rows whose latest per id are the reviews: the last merged ones and all batches since."""
+        latest = self.versions.latest(below) or 0
+        merged = latest // self.merge_every * self.merge_every
+        parts = [self.versions.all_of("merged", merged - 1, merged + 1) if merged else None,
+                 self.versions.all_of("batch", merged, below)]
+        parts = [part for part in parts if part is not None]
+        return parts[0].unionByName(parts[-1]) if len(parts) == 2 else parts[0] if parts else None
+
+    def reviews(self) -> DataFrame:
+        """The current reviews, one row per id."""
+        return latest_reviews(self._rows())
+
+    def listing_sentiment(self) -> DataFrame:
+        """Mean sentiment and review count per listing, added up from what each batch changed."""
+        return self.versions.all_of("listings").groupBy("listing_id").agg(
+            (F.sum("total") / F.sum("n")).alias("avg_sentiment"), F.sum("n").alias("reviews")).where("reviews > 0")
+
+    def add(self, version: int, valid: DataFrame, lexicon: DataFrame | None = None) -> None:
+        """Add validated rows as ``version``; with a ``lexicon``, score them and note what changes per listing."""
+        earlier, attempt = self._rows(below=version), self.versions.begin(version)
+        rows = latest_reviews(valid.withColumn("first_scraped", F.col("scraped_at")).select(*STORE_COLUMNS))
+        added = attempt.write("batch", rows if lexicon is None else add_sentiment(rows, "id", "comments", lexicon))
+        if lexicon is not None:
+            attempt.write("listings", _listing_changes(earlier, added))
+        if version % self.merge_every == 0:
+            attempt.write("merged", latest_reviews(added if earlier is None else earlier.unionByName(added)))
+        attempt.commit()
+
+
+def _listing_changes(earlier: DataFrame | None, added: DataFrame) -> DataFrame:
+    """Per listing, how much ``added`` changes the sum (total) and number (n) of its scores."""
+    columns = ["id", "listing_id", "sentiment_score", "scraped_at", "source_file", "first_scraped"]
+    added = added.select(*columns)
+    before = added.limit(0) if earlier is None else earlier.select(*columns).join(added.select("id"), "id", "left_semi")
+    signed = [latest_reviews(rows).select("listing_id", "sentiment_score", F.lit(sign).alias("n"))
+              for rows, sign in ((before, -1), (before.unionByName(added), 1))]
+    # A review that arrives again unchanged cancels out exactly.
+    changed = signed[0].unionByName(signed[1]).groupBy("listing_id", "sentiment_score").agg(F.sum("n").alias("n")).where("n <> 0")
+    return changed.groupBy("listing_id").agg(F.sum(F.col("sentiment_score") * F.col("n")).alias("total"), F.sum("n").alias("n"))
+
+
 def _review_stream(spark: SparkSession, source_dir: str, files_per_batch: int) -> DataFrame:
     return (spark.readStream.schema(S.RAW_REVIEWS_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
             .parquet(os.path.join(source_dir, "*", "*.parquet")))
@@ -60,72 +104,27 @@ def _run(spark, source_dir, work_dir, on_batch, files_per_batch):
 
 
 def run_review_ingest(spark: SparkSession, source_dir: str, cities: DataFrame, work_dir: str,
-                      lexicon: DataFrame | None = None, files_per_batch: int = 1) -> VersionedTable:
-    """Consume every export file under ``source_dir`` into the review store; returns the store.
-
-    With a ``lexicon`` the store also scores new rows and keeps a per-listing
-    aggregate table up to date for the listings each batch touches.
-    """
-    store = VersionedTable(spark, os.path.join(work_dir, "reviews"))
-    agg_store = VersionedTable(spark, os.path.join(work_dir, "listing_sentiment"))
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        current = store.current(below=batch_id + 1)
-        valid = qualifying_reviews(batch, cities)
-        merged = merge_reviews(current, valid)
-        if lexicon is not None:
-            merged = _scored(merged, current, lexicon)
-        store.commit(batch_id + 1, merged)
-        if lexicon is not None:
-            _update_listing_aggregate(agg_store, store, batch_id, valid, current)
-
-    _run(spark, source_dir, work_dir, on_batch, files_per_batch)
+                      lexicon: DataFrame | None = None, files_per_batch: int = 1) -> ReviewStore:
+    """Consume every export file under ``source_dir`` that ``work_dir`` has not seen; returns the store there."""
+    store = ReviewStore(spark, os.path.join(work_dir, "reviews"))
+    _run(spark, source_dir, work_dir,
+         lambda batch, batch_id: store.add(batch_id + 1, qualifying_reviews(batch, cities), lexicon), files_per_batch)
     return store
 
 
-def _scored(merged: DataFrame, current: DataFrame | None, lexicon: DataFrame) -> DataFrame:
-    """Carry scores of unchanged rows; score only rows that are new or replaced."""
-    base = merged.select(*STORE_COLUMNS)
-    if current is None:
-        return add_sentiment(base, "id", "comments", lexicon)
-    old = current.select("id", "scraped_at", "source_file", F.col("sentiment_score").alias("__old"))
-    joined = base.join(old, ["id", "scraped_at", "source_file"], "left")
-    fresh = add_sentiment(joined.where(F.col("__old").isNull()).drop("__old"), "id", "comments", lexicon)
-    kept = joined.where(F.col("__old").isNotNull()).withColumnRenamed("__old", "sentiment_score")
-    return kept.unionByName(fresh)
-
-
-def _update_listing_aggregate(agg_store: VersionedTable, store: VersionedTable, batch_id: int,
-                              valid: DataFrame, previous: DataFrame | None) -> None:
-    reviews = store.current(below=batch_id + 2)
-    touched_ids = valid.select("id").distinct()
-    touched = reviews.join(touched_ids, "id", "left_semi").select("listing_id")
-    if previous is not None:
-        touched = touched.unionByName(previous.join(touched_ids, "id", "left_semi").select("listing_id"))
-    touched = touched.distinct()
-    fresh = listing_sentiment(
-        reviews.join(touched, "listing_id", "left_semi").select("listing_id", "sentiment_score"))
-    prev_agg = agg_store.current(below=batch_id + 1)
-    updated = fresh if prev_agg is None else prev_agg.join(touched, "listing_id", "left_anti").unionByName(fresh)
-    agg_store.commit(batch_id + 1, updated)
-
-
 def ingest_reviews(spark: SparkSession, source_dir: str, cities: DataFrame, work_dir: str) -> DataFrame:
     """Stream the exports into the clean review table and return it."""
-    store = run_review_ingest(spark, source_dir, cities, work_dir)
-    return store.current().select(
+    return run_review_ingest(spark, source_dir, cities, work_dir).reviews().select(
         "id", "listing_id", F.col("review_date").alias("date"), "reviewer_id", "reviewer_name", "comments", "city")
 
 
 def stream_city_counts(spark: SparkSession, source_dir: str, cities: DataFrame, work_dir: str) -> DataFrame:
     """Reviews first seen per city and UTC scrape day, from the streamed review table."""
-    store = run_review_ingest(spark, source_dir, cities, work_dir)
-    return store.current().groupBy("city", utc_date("first_scraped").alias("scrape_date")).agg(
-        F.count(F.lit(1)).alias("new_reviews"))
+    return run_review_ingest(spark, source_dir, cities, work_dir).reviews().groupBy(
+        "city", utc_date("first_scraped").alias("scrape_date")).agg(F.count(F.lit(1)).alias("new_reviews"))
 
 
 def stream_listing_sentiment(spark: SparkSession, source_dir: str, cities: DataFrame, lexicon: DataFrame,
                              work_dir: str) -> DataFrame:
     """Per-listing mean sentiment and review count, kept current batch by batch."""
-    run_review_ingest(spark, source_dir, cities, work_dir, lexicon=lexicon)
-    return VersionedTable(spark, os.path.join(work_dir, "listing_sentiment")).current()
+    return run_review_ingest(spark, source_dir, cities, work_dir, lexicon=lexicon).listing_sentiment()
