@@ -20,11 +20,11 @@ import pyarrow.compute as pc
 WORD = re.compile(r"\s*\S+|\s+")
 _CUT = re.compile(r"(?<=\S)\s")
 #: Distinct words whose ids a process remembers. Common ones come early, so later ones are not kept.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 #: Characters of a text that are cut into words at once.
 PART_CHARS = 1 << 20
 #: Words that are encoded as one text.
-_TOGETHER = 64
+_TOGETHER = 128
 
 
 def parts(text: str, cut: re.Pattern = _CUT, size: int = PART_CHARS) -> Iterator[str]:
