@@ -1,9 +1,9 @@
 """Toxic documents and the spans that make them so.
 
-Labels say only whether a document is toxic. Words that toxic documents of a
-sample have far more often than clean ones label its tokens, and a linear-chain
-conditional random field learns to tag such tokens from the word, its ending and
-its neighbours. The most certain token of a text, weighed by how well such
+Labels say only whether a document is toxic. Words and beginnings of words that
+toxic documents of a sample have far more often than clean ones label its tokens,
+so an insult counts with all its endings. A linear-chain conditional random field
+learns to tag such tokens from the word, its beginnings and its neighbours. The most certain token of a text, weighed by how well such
 certainty told toxic documents of the sample from clean ones, gives its score.
 """
 
@@ -25,6 +25,8 @@ from hostlens.sources.tables import table
 #: The model learns from at most this many labelled documents, none longer than this.
 SAMPLE_DOCS, SAMPLE_CHARS = 2_000, 3_000
 FEATURES = 1 << 17
+#: Word beginnings of these lengths in characters are features, too; a shorter word is its own beginning.
+BEGINNINGS = (4, 5, 6)
 #: Non-letters at the ends of a word, which are not part of it.
 _LETTER = np.ones(256, dtype=bool)
 _LETTER[:128] = [chr(c).isalnum() for c in range(128)]
@@ -40,7 +42,10 @@ class ToxicityModel:
 
 
 def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the words without outer punctuation, first words of texts, and word hashes."""
+    """Starts and ends of the words without outer punctuation, first words of texts, and hashes.
+
+    Hashes have a row for the whole words and one for each length of their beginnings.
+    """
     texts = texts.lowered()
     starts, ends, first = texts.words()
     letters = np.concatenate([[0], np.cumsum(_LETTER[texts.data])])
@@ -49,14 +54,19 @@ def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     if len(at):
         starts = np.where(some, at[np.minimum(letters[starts], len(at) - 1)], starts)
         ends = np.where(some, at[np.maximum(letters[ends] - 1, 0)] + 1, ends)
-    return starts, ends, first, texts.hashes(starts, ends)
+    heads = np.append(np.flatnonzero((texts.data & 0xC0) != 0x80), len(texts.data))
+    char = np.searchsorted(heads, starts)
+    cuts = [np.minimum(ends, heads[np.minimum(char + size, len(heads) - 1)]) for size in BEGINNINGS]
+    return starts, ends, first, np.stack([texts.hashes(starts, np.maximum(cut, starts)) for cut in (ends, *cuts)])
 
 
 def _features(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """Feature numbers of each token: the word, and the words before and after it."""
-    before = np.where(begins, np.uint64(1), np.roll(hashes, 1))
-    after = np.where(np.roll(begins, -1), np.uint64(1), np.roll(hashes, -1))
-    kinds = [hashes, mix(before + np.uint64(2)), mix(after + np.uint64(3))]
+    """Feature numbers of each token: the word, the words before and after it, and its beginnings."""
+    word = hashes[0]
+    before = np.where(begins, np.uint64(1), np.roll(word, 1))
+    after = np.where(np.roll(begins, -1), np.uint64(1), np.roll(word, -1))
+    kinds = [word, mix(before + np.uint64(2)), mix(after + np.uint64(3)),
+             *(mix(part + np.uint64(4 + k)) for k, part in enumerate(hashes[1:]))]
     return np.stack([(x % np.uint64(FEATURES)).astype(np.int64) for x in kinds], axis=1)
 
 
@@ -68,7 +78,7 @@ def _begins(first: np.ndarray, n: int) -> np.ndarray:
 
 def _log_odds(model: ChainModel, hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each token's likelihood of being toxic, and the largest log-odds of each text (-12 if it has no words)."""
-    begins = _begins(first, len(hashes))
+    begins = _begins(first, hashes.shape[1])
     toxic = model.marginals(_features(hashes, begins), begins)[:, 1]
     odds = np.log(np.clip(toxic, 6e-6, 1) / np.clip(1 - toxic, 6e-6, 1))
     most = np.full(len(first) - 1, -12.0)
@@ -78,6 +88,16 @@ def _log_odds(model: ChainModel, hashes: np.ndarray, first: np.ndarray) -> tuple
     return toxic, most
 
 
+def _telling(parts: np.ndarray, before: np.ndarray, toxic: np.ndarray, n_toxic: int) -> np.ndarray:
+    """Which tokens have a part (hash) that the tokens of toxic texts have far more often than others."""
+    kinds, kind = np.unique(parts, return_inverse=True)
+    # Near copies repeat a word behind the same neighbour, so a word counts once for each.
+    uses = np.unique(mix(parts + mix(before + toxic)), return_index=True)[1]
+    with_part, without = (np.bincount(kind[uses[toxic[uses] == k]], minlength=len(kinds)) for k in (1, 0))
+    expected = (without + 0.5) * with_part.sum() / max(without.sum(), 1)
+    return (with_part - 3 * np.sqrt(with_part) > np.maximum(3 * expected, 0.02 * n_toxic))[kind]
+
+
 def learn(texts: list[str], toxic: list[int], share: float | None = None) -> ToxicityModel:
     """Learn from labelled texts; without toxic ones every score is the same small value.
 
@@ -86,20 +106,15 @@ def learn(texts: list[str], toxic: list[int], share: float | None = None) -> Tox
     label = np.array(toxic, dtype=bool)
     if not label.any() or label.all():
         chance = (label.sum() + 0.5) / (len(label) + 1)
-        return ToxicityModel(fit(np.zeros((0, 3), int), np.zeros(0, bool), np.zeros(0, int), FEATURES, 2),
+        return ToxicityModel(fit(np.zeros((0, 3 + len(BEGINNINGS)), int), np.zeros(0, bool), np.zeros(0, int), FEATURES, 2),
                              0.0, float(np.log(chance / (1 - chance))))
     parts = [_tokens(part) for _, _, part in slices(pa.array(texts, pa.large_string()), 1 << 40)]
     _, _, first, hashes = parts[0]
     owner = np.repeat(np.arange(len(texts)), np.diff(first))
-    begins = _begins(first, len(hashes))
-    words, word = np.unique(hashes, return_inverse=True)
-    # Near copies repeat a word behind the same neighbour, so a word counts once for each.
-    before = np.where(begins, np.uint64(1), np.roll(hashes, 1))
-    uses = np.unique(mix(hashes + mix(before + label[owner])), return_index=True)[1]
-    with_word, without = (np.bincount(word[uses[label[owner[uses]] == k]], minlength=len(words)) for k in (1, 0))
-    expected = (without + 0.5) * with_word.sum() / max(without.sum(), 1)
-    telling = with_word - 3 * np.sqrt(with_word) > np.maximum(3 * expected, 0.02 * label.sum())
-    states = (telling[word] & label[owner]).astype(int)
+    begins = _begins(first, hashes.shape[1])
+    before = np.where(begins, np.uint64(1), np.roll(hashes[0], 1))
+    telling = np.any([_telling(part, before, label[owner], label.sum()) for part in hashes], axis=0)
+    states = (telling & label[owner]).astype(int)
     model = fit(_features(hashes, begins), begins, states, FEATURES, 2)
     most = _log_odds(model, hashes, first)[1]
     weight = np.ones(len(label)) if share is None else np.where(label, share / label.mean(), (1 - share) / (1 - label.mean()))
