@@ -2,8 +2,8 @@
 
 Found are e-mail addresses, phone and card numbers, IP addresses and names behind a
 title. Each distinct one gets a replacement derived from a secret key: digits stay
-digits, letters stay letters of the same case, titles and with them the gender stay,
-and given names are replaced by given names of that gender. A name found behind a
+digits, letters stay letters of the same script and case, titles and with them the
+gender stay, and Latin given names are replaced by other given names of that gender. A name found behind a
 title is replaced in the whole document, also without the title. The same name or
 number gets the same surrogate everywhere, also in another notation. Surrogates that
 meet each other, or a real value, are drawn again, so different values stay different.
@@ -19,6 +19,18 @@ from hostlens.sources.tables import table
 
 FEMALE = ("Anna", "Clara", "Elena", "Emma", "Julia", "Laura", "Maria", "Nora", "Paula", "Sofia")
 MALE = ("Adam", "Bruno", "David", "Felix", "Hugo", "Jonas", "Leo", "Martin", "Oscar", "Simon")
+#: Letters to draw from for each script but the Latin one: capitals, and small letters where the script has them.
+SCRIPTS = {
+    "Cyrillic": ("АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ", "абвгдежзиклмнопрстуфхцчшэюя"),
+    "Greek": ("ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ", "αβγδεζηθικλμνξοπρστυφχψω"),
+    "Hebrew": ("אבגדהוזחטיכלמנסעפצקרשת",) * 2,
+    "Arabic": ("ابتثجحخدذرزسشصضطظعغفقكلمنهوي",) * 2,
+    "Devanagari": ("कखगघचछजझटठडढतथदधनपफबभमयरलवशषसह",) * 2,
+    "Hangul": ("가나다라마바사아자차하김이박최정강조윤장임한오서신권황안송류전홍",) * 2,
+    "Hiragana": ("あいうえおかきくけこさしすせそたちつてとなにのはひふまみむもやゆよらりるれ",) * 2,
+    "Katakana": ("アイウエオカキクケコサシスセソタチツテトナニノハヒフマミムモヤユヨラリルレ",) * 2,
+    "Han": ("王李张刘陈杨黄赵吴周徐孙马朱胡郭何林高罗郑梁谢宋唐许邓冯韩曹田中山本木村小川文明华玉春秋",) * 2,
+}
 FEMALE_TITLES, MALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra", "Mr|Herrn|Herr|Monsieur|Señor|Sr"
 TITLES = rf"\b(?:(?:{FEMALE_TITLES}|{MALE_TITLES}|Dr|Prof|Professor)\.? )+"
 #: One given name or surname in any script, with inner capitals, hyphens and apostrophes, but no possessive s.
@@ -94,13 +106,16 @@ def _identity(found: Column, kind: Column) -> Column:
 
 def _surrogate(found: Column, kind: Column, identity: Column, key: str, attempt: Column) -> Column:
     """A replacement in the notation of ``found``, drawn from the key, the identity and the attempt."""
-    def draw(place: Column, below: int) -> Column:
+    def draw(place: Column, below: int | Column) -> Column:
         return F.pmod(F.conv(F.substring(F.sha2(F.concat_ws("|", F.lit(key), kind, identity, attempt, place), 256), 1, 12),
                              16, 10).cast("long"), F.lit(below)).cast("int")
 
     def letter(char: Column, place: Column) -> Column:
-        return (F.when(char.rlike(r"\d"), draw(place, 10).cast("string"))
-                .when(char.rlike(r"\p{Lu}"), F.char(draw(place, 26) + 65))
+        drawn = F.when(char.rlike(r"\d"), draw(place, 10).cast("string"))
+        for script, (upper, lower) in SCRIPTS.items():
+            drawn = drawn.when(char.rlike(rf"\p{{Is{script}}}"), F.substring(
+                F.when(char.rlike(r"\p{Lu}"), F.lit(upper)).otherwise(F.lit(lower)), draw(place, len(upper)) + 1, F.lit(1)))
+        return (drawn.when(char.rlike(r"\p{Lu}"), F.char(draw(place, 26) + 65))
                 .when(char.rlike(r"\p{L}"), F.char(draw(place, 26) + 97)).otherwise(char))
 
     def rewritten(text: Column) -> Column:
@@ -110,18 +125,24 @@ def _surrogate(found: Column, kind: Column, identity: Column, key: str, attempt:
             F.substring(text, i, F.lit(1)), (F.length(F.regexp_replace(F.substring(text, i, F.length(text)), r"[^\p{L}\d]", ""))).cast("string")))
         return F.when(size > 0, F.array_join(chars, "")).otherwise(text)
 
+    # Each further attempt joins one more given name, and every fourth makes letters longer, so that none run out.
+    again, both = attempt.cast("int"), FEMALE + MALE
+    longer = F.repeat(F.lit("a"), F.floor(again / 4).cast("int"))
     domain_end = F.regexp_extract(found, r"\.[^.]*$", 0)
-    email = F.concat(rewritten(F.expr("left(found, length(found) - length(regexp_extract(found, '[.][^.]*$', 0)))")), domain_end)
+    email = F.concat(rewritten(F.concat(longer, F.substring(found, F.lit(1), F.length(found) - F.length(domain_end)))), domain_end)
     octets = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: (draw(i.cast("string"), 254) + 1).cast("string")), ".")
-    phone = F.concat(F.regexp_extract(found, PHONE_PREFIX, 0), rewritten(F.regexp_replace(found, PHONE_PREFIX, "")))
-    # Each further attempt joins one more given name, and every fourth makes a surname longer, so that none run out.
-    again, both = attempt.cast("int"), FEMALE + MALE
+    # Every 16th attempt makes a number one digit longer, in case all of its length are taken.
+    phone = F.concat(F.regexp_extract(found, PHONE_PREFIX, 0), rewritten(F.concat(
+        F.regexp_replace(found, PHONE_PREFIX, ""), F.repeat(F.lit("0"), F.floor(again / 16).cast("int")))))
+    name = F.substring_index(found, ":", -1)
+    others = F.filter(F.when(kind == "female", F.lit(list(FEMALE))).when(kind == "male", F.lit(list(MALE))).otherwise(F.lit(list(both))),
+                      lambda other: F.lower(other) != identity)
     given = F.array_join(F.transform(F.sequence(F.lit(0), again), lambda k: F.element_at(
-        F.when(kind == "female", F.lit(list(FEMALE * 2))).when(kind == "male", F.lit(list(MALE * 2))).otherwise(F.lit(list(both))),
-        draw(F.concat(F.lit("given"), k.cast("string")), len(both)) + 1)), "-")
-    family = rewritten(F.concat(F.substring_index(found, ":", -1), F.repeat(F.lit("a"), F.floor(again / 4).cast("int"))))
+        others, draw(F.concat(F.lit("given"), k.cast("string")), F.size(others)) + 1)), "-")
+    # Further letters repeat the last one, so they are of its script.
+    family = rewritten(F.concat(name, F.repeat(F.right(name, F.lit(1)), F.floor(again / 4).cast("int"))))
     return (F.when(kind == "email", email).when(kind == "ip", octets).when(kind == "phone", phone)
-            .when(kind == "card", rewritten(found)).when(kind == "family", family).otherwise(given))
+            .when(kind == "card", rewritten(found)).when((kind == "family") | ~name.rlike(r"^\p{IsLatin}"), family).otherwise(given))
 
 
 def surrogate_table(found: DataFrame, key: str) -> DataFrame:
@@ -150,12 +171,14 @@ def surrogate_table(found: DataFrame, key: str) -> DataFrame:
 def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with all personal data in ``text`` replaced; __n_replaced counts the places.
 
-    Text without any stays as it is, null included; equal texts stay equal.
+    Text without any stays as it is, null included; equal texts stay equal. The
+    searched documents are written once, so only those with personal data are shuffled.
     """
     text_key = F.md5(filled(F.col("text")))
+    searched = written(docs.withColumn("__own", _found(F.col("text"))), "searched-documents")
+    with_data = F.coalesce(F.size("__own.all_found") > 0, F.lit(False))
     places = written(
-        docs.select(text_key.alias("text_key"), _found(F.col("text")).alias("own"))
-        .where(F.size("own.all_found") > 0).distinct()
+        searched.where(with_data).select(text_key.alias("text_key"), F.col("__own").alias("own")).distinct()
         .select("text_key", "own.names", "own.n_places", F.posexplode("own.all_found").alias("place", "found")), "personal-data-places")
     replaced = written(
         places.join(surrogate_table(places, key), "found").groupBy("text_key", "names", "n_places")
@@ -164,11 +187,9 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
                 F.col("sorted.surrogate").alias("__surrogates")), "replacements")
     rebuilt = F.array_join(F.zip_with(F.split(F.col("text"), _pattern(F.col("__names")), -1), F.col("__surrogates"),
                                       lambda piece, new: F.concat(piece, F.coalesce(new, F.lit("")))), "")
-    other = [c for c in docs.columns if c != "text"]
-    return (docs.join(replaced, text_key == F.col("__text_key"), "left")
-            .withColumn("__new_text", F.when(F.col("__surrogates").isNull(), F.col("text")).otherwise(rebuilt))
-            .select(*other, F.col("__new_text").alias("text"),
-                    F.coalesce("__n_places", F.lit(0)).alias("__n_replaced")).select(*docs.columns, "__n_replaced"))
+    changed = (searched.where(with_data).join(replaced, text_key == F.col("__text_key"))
+               .select(*(rebuilt.alias(c) if c == "text" else c for c in docs.columns), F.col("__n_places").alias("__n_replaced")))
+    return searched.where(~with_data).select(*docs.columns, F.lit(0).alias("__n_replaced")).unionByName(changed)
 
 
 def surrogates_job(spark: SparkSession, data_dir: str, key: str = "hostlens") -> DataFrame:
