@@ -23,19 +23,26 @@ SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 
 
-def _runs(items: Column, size: int, made: Callable[[Column], Column]) -> Column:
-    """``made`` of each run of ``size`` neighbours in an array, without repeats; null for a shorter array."""
-    return F.array_distinct(once(items, lambda all_items: F.when(F.size(all_items) >= size, F.transform(
-        F.sequence(F.lit(1), F.size(all_items) - size + 1), lambda i: made(F.slice(all_items, i, size))))))
+def _runs(items: Column, sizes: list[int], made: Callable[[Column], Column], least: int | None = None) -> Column:
+    """``made`` of each run of so many neighbours in an array, without repeats.
+
+    A shorter array has no runs; if it still has ``least`` items, it is a run as a whole.
+    """
+    def runs(all_items: Column, size: int) -> Column:
+        count = F.greatest(F.size(all_items) - size + 1, F.lit(1))
+        return F.when(F.size(all_items) >= (least or size), F.transform(
+            F.sequence(F.lit(1), count), lambda i: made(F.slice(all_items, i, size)))).otherwise(F.array())
+
+    return F.array_distinct(once(items, lambda all_items: F.concat(*(runs(all_items, size) for size in sizes))))
 
 
-def _hashes(text: Column, size: int) -> Column:
+def _hashes(text: Column, sizes: list[int], least: int | None = None) -> Column:
     """Distinct 64-bit hashes of the word shingles."""
-    return _runs(F.transform(words(fold_case(text)), lambda w: F.xxhash64(w)), size, F.xxhash64)
+    return _runs(F.transform(words(fold_case(text)), lambda w: F.xxhash64(w)), sizes, F.xxhash64, least)
 
 
-def _shingles(text: Column, size: int) -> Column:
-    return _runs(words(fold_case(text)), size, lambda run: F.array_join(run, " "))
+def _shingles(text: Column, sizes: list[int], least: int | None = None) -> Column:
+    return _runs(words(fold_case(text)), sizes, lambda run: F.array_join(run, " "), least)
 
 
 def text_key(text: Column) -> Column:
@@ -48,25 +55,29 @@ def leaked_texts(docs: DataFrame, items: DataFrame, size: int = SHINGLE_WORDS,
     """Texts of ``docs`` that hold at least ``threshold`` of an item's shingles.
 
     ``items`` has item_id and text. Case of A-Z does not matter, nor how blanks
-    separate words. Items and documents with fewer words than a shingle match
-    nothing; repeated documents give one row. Returns text_key, item_id,
-    n_shared, n_shingles and containment.
+    separate words. An item with fewer words than a shingle is one shingle of its
+    own length, found wherever a document has these words in a row. Null and blank
+    texts match nothing; repeated documents give one row. Returns text_key,
+    item_id, n_shared, n_shingles and containment.
     """
-    known = items.select("item_id", _shingles(F.col("text"), size).alias("shingles"),
-                         F.array_sort(_hashes(F.col("text"), size)).alias("hashes"))
+    known = items.select("item_id", F.least(F.size(words(F.col("text"))), F.lit(size)).alias("words"),
+                         _shingles(F.col("text"), [size], 1).alias("shingles"),
+                         F.array_sort(_hashes(F.col("text"), [size], 1)).alias("hashes"))
     known = written(known.where(F.size("shingles") > 0).distinct(), "benchmark-items")
+    # At most ``size`` different numbers; mostly only ``size`` itself.
+    sizes = sorted(r.words for r in known.select("words").distinct().collect()) or [size]
     largest = F.pow(F.lit(2), F.ceil(F.log2(F.size("hashes"))))
     minima = (F.floor(largest * (1 - threshold) + 1e-9) + 1).cast("int")
     sketch = written(
         known.select("item_id", F.explode(F.slice("hashes", 1, minima)).alias("hash")), "benchmark-minima")
     candidates = written(
-        docs.select(text_key(F.col("text")).alias("text_key"), F.explode(_hashes(F.col("text"), size)).alias("hash"))
+        docs.select(text_key(F.col("text")).alias("text_key"), F.explode(_hashes(F.col("text"), sizes)).alias("hash"))
         .join(sketch, "hash").select("text_key", "item_id").distinct(), "benchmark-candidates")
     shared = F.size(F.array_intersect("found", "shingles"))
     return (
         docs.select(text_key(F.col("text")).alias("text_key"), F.col("text").alias("body"))
         .join(candidates, "text_key")
-        .select("text_key", "item_id", _shingles(F.col("body"), size).alias("found"))
+        .select("text_key", "item_id", _shingles(F.col("body"), sizes).alias("found"))
         .join(known.select("item_id", "shingles"), "item_id")
         .select("text_key", "item_id", shared.alias("n_shared"), F.size("shingles").alias("n_shingles"))
         .distinct()
@@ -101,9 +112,11 @@ WITH texts AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[\x09-\x0d\x20]+'), lambda w: w <> '') AS w
     FROM texts
+), lengths AS (
+    SELECT DISTINCT least(len(w), 5) AS k FROM split WHERE kind = 'item' AND len(w) > 0
 ), shingles AS (
-    SELECT DISTINCT kind, id, unnest(list_transform(range(1, len(w) - 3), lambda i: array_to_string(w[i:i + 4], ' '))) AS s
-    FROM split WHERE len(w) >= 5
+    SELECT DISTINCT kind, id, unnest(list_transform(range(1, len(w) - k + 2), lambda i: array_to_string(w[i:i + k - 1], ' '))) AS s
+    FROM split JOIN lengths ON len(w) >= k AND (kind = 'doc' OR k = least(len(w), 5))
 ), sizes AS (SELECT id, count(*) AS n_shingles FROM shingles WHERE kind = 'item' GROUP BY id)
 SELECT d.id AS doc_id, i.id AS item_id, count(*) AS n_shared, n_shingles, count(*) / n_shingles AS containment
 FROM shingles d JOIN shingles i ON d.s = i.s AND d.kind = 'doc' AND i.kind = 'item' JOIN sizes ON sizes.id = i.id
