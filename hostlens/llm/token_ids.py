@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hostlens.llm.encoding import text_slices, word_encoder
@@ -90,8 +90,8 @@ def unpack(words: np.ndarray) -> np.ndarray:
 BLOCKS = "part int, block int, doc_id array<long>, n_tokens array<long>, words binary"
 
 
-def write_token_blocks(docs: DataFrame, path: str, tokenizer: str) -> None:
-    """Encode the whole texts of ``docs`` and write them to ``path`` in ascending doc_id order.
+def write_token_blocks(docs: DataFrame, path: str, tokenizer: str, order: Column | None = None) -> None:
+    """Encode the whole texts of ``docs`` and write them to ``path`` by ``order``, or else in ascending doc_id order.
 
     ``tokenizer`` is a file of the tokenizers library that every executor can read.
     Id 0 ends each document. A null text is empty and gives just the end id; null
@@ -115,8 +115,10 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer: str) -> None:
                     names=["part", "block", "doc_id", "n_tokens", "words"])
                 block += 1
 
-    ordered = docs.select(F.col("doc_id").cast("long"), filled(F.col("text")).alias("text"))
-    (ordered.repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", "text")
+    first = "doc_id" if order is None else "__order"
+    ordered = docs.select(F.col("doc_id").cast("long"), filled(F.col("text")).alias("text"),
+                          *([] if order is None else [order.alias(first)]))
+    (ordered.repartitionByRange(first, F.xxhash64("text")).sortWithinPartitions(first, "text").select("doc_id", "text")
      .mapInArrow(encode, BLOCKS).write.parquet(path))
 
 
@@ -159,8 +161,8 @@ def token_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded(table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
-def encoded(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Write ``docs`` as token blocks to a new shared folder and read them back."""
+def encoded(docs: DataFrame, tokenizer: str, order: Column | None = None) -> DataFrame:
+    """Write ``docs`` as token blocks to a new shared folder, by ``order`` or else by doc_id, and read them back."""
     path = run_folder(docs.sparkSession, "token-blocks")
-    write_token_blocks(docs, path, tokenizer)
+    write_token_blocks(docs, path, tokenizer, order)
     return read_token_blocks(docs.sparkSession, path)

@@ -44,7 +44,8 @@ def docs(spark, rows):
 def tables(rows):
     con = duckdb.connect()
     con.register("documents", pa.table({"doc_id": [r[0] for r in rows], "text": pa.array([r[1] for r in rows], pa.string())}))
-    con.register("benchmark", pa.table({"item_id": [1, 2, 3], "text": [" ".join(rows[6][1].split()[:30]), "too short", None]}))
+    con.register("benchmark", pa.table({"item_id": [1, 2, 3, 4, 5], "text": [
+        " ".join(rows[6][1].split()[:30]), "not there", None, "One", " ".join(rows[7][1].split()[2:5])]}))
     return con
 
 
@@ -154,6 +155,17 @@ def test_toxic_words_are_learnt_and_marked(spark):
         assert all(r.text[s.start:s.end] == "zurk" for s in r.toxic_spans)
 
 
+def test_toxic_words_are_known_by_their_beginning(spark):
+    rng = random.Random(6)  # the insult and its endings are invented for the test; no form of it comes twice
+    texts = [_words(rng, 40) for _ in range(400)]
+    labelled = [(t.replace(" ", f" zurkel{_words(rng, 1)}{k} ", 1) if k % 4 == 0 else t, int(k % 4 == 0)) for k, t in enumerate(texts)]
+    model = toxicity.learn(*map(list, zip(*labelled[:300])))
+    held = spark.createDataFrame([(k, t, y) for k, (t, y) in enumerate(labelled[300:])], "doc_id long, text string, toxic int")
+    for r in toxicity.scored(held, model).collect():
+        assert (r.toxicity >= 0.5) == r.toxic
+        assert all(r.text[s.start:s.end].startswith("zurkel") for s in r.toxic_spans)
+
+
 def test_rare_toxic_labels_are_enough(spark):
     rng = random.Random(9)  # texts and insult are invented for the test; one in a hundred is toxic
     rows = [(k, _words(rng, 15) + (" zurk " + _words(rng, 3) if k % 100 == 0 else ""), int(k % 100 == 0)) for k in range(8000)]
@@ -234,6 +246,18 @@ def test_found_names_are_replaced_whole_and_everywhere_in_a_document(spark):
     assert len(set(new[4:])) == 12 and [r["__n_replaced"] for r in rows[:4]] == [3, 3, 2, 0]
 
 
+def test_surrogates_keep_the_script_and_never_run_out(spark):
+    # Made-up people and addresses. Every address of one letter or digit is taken, so their surrogates must be longer.
+    names = ["Mr Иван Петров", "Mrs Ελένη Παππά", "Mr 山田", "Mrs Anna Smith", "Mr David Stone", "Mrs Emma Stone"]
+    taken = [f"{a}@{b}.com" for a in range(10) for b in range(10)]
+    docs = spark.createDataFrame(list(enumerate(names + taken)), "doc_id long, text string")
+    new = [r.text for r in sorted(surrogates.with_surrogates(docs, "key").collect())]
+    assert re.fullmatch("Mr [А-Я][а-я]{3,} [А-Я][а-я]{5,}", new[0]) and re.fullmatch("Mrs [Α-Ω][α-ω]+ [Α-Ω][α-ω]+", new[1])
+    assert re.fullmatch("Mr [\u4e00-\u9fff]{2,}", new[2])
+    assert not any(set(a.split()[1:]) & set(b.split()[1:]) for a, b in zip(names, new))
+    assert len(set(new)) == len(new) and not set(new) & set(taken)
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.where("false")
     for result in (exact_dedup.exact_groups(none), near_dedup.similar_documents(none), mixing.mix(none),
