@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hostlens.llm.decontamination import without_leaks
 from hostlens.llm.mixing import mix
@@ -41,8 +42,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Write the mixture as token files; returns what they hold for each document."""
-    return encoded(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Write the mixture as token files; returns what they hold for each document.
+
+    Rows are shuffled by a hash of their place in ``docs``, so that copies of a document
+    lie apart and every long stretch of the files has the weights of the mixture.
+    """
+    return encoded(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"),
+                   order=F.xxhash64(F.monotonically_increasing_id()))
 
 
 STAGES = [
