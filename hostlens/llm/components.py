@@ -18,7 +18,8 @@ def _to_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
     else:
         near = links.select(F.col("b").alias("a"), F.col("a").alias("b"))
     least = near.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
-    moved = near.join(least, "a")
+    # Both sides grow with the links, so neither is sent whole to every task.
+    moved = near.join(least.hint("merge"), "a")
     if larger_only:
         return moved.where(F.col("b") > F.col("a")).select(F.col("least").alias("a"), "b").distinct()
     kept = moved.where(F.col("b") != F.col("least")).select(F.col("least").alias("a"), "b")

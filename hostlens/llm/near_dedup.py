@@ -11,6 +11,9 @@
    becomes one without comparing its blocks with each other. Only texts outside the
    neighbourhood's largest group then meet all other blocks.
 4. Documents linked directly or through others form a component.
+
+Every table here grows with the documents, and sizes of compressed files say little
+about rows in memory. So all joins are merge joins: none gathers a side in one process.
 """
 
 from __future__ import annotations
@@ -75,7 +78,7 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     """node and neighbourhood of every node that shares a band with another."""
     keyed = nodes.select("node", F.explode("bands").alias("band"))
     leaders = keyed.groupBy("band").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    ties = keyed.join(leaders.select("band", "leader"), "band").where("node <> leader")
+    ties = keyed.join(leaders.select("band", "leader").hint("merge"), "band").where("node <> leader")
     return components(ties.select(F.col("leader").alias("a"), F.col("node").alias("b")))
 
 
@@ -101,14 +104,14 @@ def _other_cells(near: DataFrame, block_texts: int) -> DataFrame:
     near = near.withColumn("group", F.coalesce("group", "node"))
     main = near.groupBy("component", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("component").agg(
         F.max_by("group", F.struct("n", "group")).alias("main"))
-    near = near.join(main, "component").withColumn("inside", F.col("group") == F.col("main"))
+    near = near.join(main.hint("merge"), "component").withColumn("inside", F.col("group") == F.col("main"))
     blocks = near.groupBy("component", "inside").agg(_blocks(block_texts).alias("n"))
     blocks = blocks.groupBy("component").agg(
         F.max(F.when(~F.col("inside"), F.col("n"))).alias("outer"), F.max(F.when(F.col("inside"), F.col("n"))).alias("inner"))
     block = F.when(F.col("inside"), F.col("outer") + F.pmod(F.xxhash64("node"), "inner")).otherwise(
         F.pmod(F.xxhash64("node"), "outer"))
     last = F.when(F.col("inside"), F.col("outer") - 1).otherwise(F.col("outer") + F.col("inner") - 1)
-    return near.join(blocks.where("outer IS NOT NULL"), "component").select(
+    return near.join(blocks.where("outer IS NOT NULL").hint("merge"), "component").select(
         "node", "component", block.alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("other")
     ).select("node", F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("cell"))
 
@@ -189,8 +192,10 @@ def similar_documents(docs: DataFrame, size: int = 5, similarity_percent: int =
         sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest")
         .agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.max("n_bytes").alias("n_bytes")),
         "shingle-sets")
-    near = written(_neighbourhoods(nodes).join(nodes.select("node", "n_bytes"), "node"), "neighbourhoods")
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), filled(F.col("text")).alias("text"))
+    near = written(_neighbourhoods(nodes).join(nodes.select("node", "n_bytes").hint("merge"), "node"), "neighbourhoods")
+    # Only texts with a candidate are compared, once or twice; the others are shuffled just here.
+    texts = written(docs.select(F.col("doc_id").cast("long").alias("node"), filled(F.col("text")).alias("text")).join(
+        near.select("node").hint("merge"), "node", "left_semi"), "candidate-texts")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("node").sort_values("node")
@@ -202,19 +207,19 @@ def similar_documents(docs: DataFrame, size: int = 5, similarity_percent: int =
         return pd.DataFrame([(ids[a], ids[b]) for a, b in found], columns=["a", "b"], dtype="int64")
 
     def links(cells: DataFrame) -> DataFrame:
-        return texts.join(cells, "node").groupBy("cell").applyInPandas(compare, "a long, b long")
+        return texts.join(cells.hint("merge"), "node").groupBy("cell").applyInPandas(compare, "a long, b long")
 
     blocks = near.groupBy("component").agg(_blocks(block_texts).alias("n_blocks"))
-    near = written(near.join(blocks, "component"), "neighbourhood-blocks")
+    near = written(near.join(blocks.hint("merge"), "component"), "neighbourhood-blocks")
     found = written(links(_own_cells(near)), "links-in-blocks")
     groups = written(components(found), "near-duplicates")
     large = near.where("n_blocks > 1").drop("n_blocks")
     if not large.isEmpty():
-        rest = _other_cells(large.join(groups.withColumnRenamed("component", "group"), "node", "left"), block_texts)
+        rest = _other_cells(large.join(groups.withColumnRenamed("component", "group").hint("merge"), "node", "left"), block_texts)
         groups = written(components(found.unionByName(links(rest))), "near-duplicates")
-    members = nodes.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
+    members = nodes.join(groups.hint("merge"), "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
     return (
-        sketches.join(members, "digest", "left")
+        sketches.join(members.hint("merge"), "digest", "left")
         .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
     )
@@ -228,7 +233,7 @@ def without_near_duplicates(docs: DataFrame, size: int = 5, similarity_percent:
     """
     dropped = written(similar_documents(docs, size, similarity_percent).where("NOT kept AND doc_id IS NOT NULL")
                       .select(F.col("doc_id").alias("__dropped")).distinct(), "near-duplicates-dropped")
-    return docs.join(dropped, docs["doc_id"] == dropped["__dropped"], "left_anti")
+    return docs.join(dropped.hint("merge"), docs["doc_id"] == dropped["__dropped"], "left_anti")
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:

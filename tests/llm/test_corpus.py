@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from compare import assert_same
-from hostlens.llm import (decontamination, exact_dedup, language_model, mixing, near_dedup, repeated_passages, secrets,
+from hostlens.llm import (components, decontamination, exact_dedup, language_model, mixing, near_dedup, repeated_passages, secrets,
                           surrogates, token_ids, toxicity)
 from hostlens.llm.suffixes import suffix_array
 
@@ -93,6 +93,15 @@ def test_near_duplicates_match_all_pairs(spark, rows, block_texts):
         (i, len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
+def test_near_duplicates_gather_no_table_in_one_process(docs, monkeypatch, capsys):
+    write = near_dedup.written
+    for module in (near_dedup, components):
+        monkeypatch.setattr(module, "written", lambda df, label: (df.explain(), write(df, label))[1])
+    near_dedup.without_near_duplicates(docs.select("doc_id", "text"), 3, 85).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def test_suffixes_are_in_order():
     rng = np.random.default_rng(1)
     for n, letters in ((0, 2), (1, 1), (300, 1), (400, 2), (400, 9)):
