@@ -30,12 +30,13 @@ def heavy_keys(df: DataFrame, key: str, rows_per_task: int = DEFAULT_ROWS_PER_TA
 
 def skew_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str = "inner",
               salt_from: list[str] | None = None, rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-              heavy: DataFrame | None = None) -> DataFrame:
+              heavy: DataFrame | None = None, hint: str | None = None) -> DataFrame:
     """Equi-join ``big.big_key = small.small_key`` with heavy keys of ``big`` salted.
 
     ``how`` is one of inner, left, left_semi, left_anti (the big side is the left
     side). ``salt_from`` names big-side columns hashed to pick a salt; by default
-    every column. ``heavy`` may be a result of :func:`heavy_keys`.
+    every column. ``heavy`` may be a result of :func:`heavy_keys`. ``hint``
+    is a join hint for the small side, such as "merge" where it may outgrow a broadcast.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
@@ -49,6 +50,8 @@ def skew_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, ho
     small_s = (small.join(small_salts, small[small_key] == F.col("__sk"), "left")
                .withColumn("__salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1)))
                .drop("__sk", "salts"))
+    if hint:
+        small_s = small_s.hint(hint)
     cond = F.col(f"__b.{big_key}") == F.col(f"__s.{small_key}")
     cond = cond & (F.col("__b.__salt") == F.col("__s.__salt"))
     joined = big_s.alias("__b").join(small_s.alias("__s"), cond, how).drop(F.col("__b.__salt"))

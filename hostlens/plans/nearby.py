@@ -56,7 +56,8 @@ def nearby_price_comparison(listings: DataFrame, radius_km: float = 2.0, listing
     ).select("other_id", "other_latitude", "other_longitude", "other_price", F.struct(
         "room_type", *((F.col(axis) + F.col(f"step.{axis}")).alias(axis) for axis in "xyz")).alias("near_cube"))
     near = distance_km(*(F.col(c) for c in ("latitude", "longitude", "other_latitude", "other_longitude"))) <= radius_km
-    pairs = skew_join(here, around, "cube", "near_cube", salt_from=["id"], rows_per_task=listings_per_task).where(
+    # Both sides grow with the listings, and one holds each of them 27 times: too much to send whole to every task.
+    pairs = skew_join(here, around, "cube", "near_cube", salt_from=["id"], rows_per_task=listings_per_task, hint="merge").where(
         (F.col("id") != F.col("other_id")) & near)
     by_price = pairs.groupBy("id", "other_price").agg(F.count(F.lit(1)).alias("n"))
     stats = by_price.groupBy("id").agg(

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from statistics import median
 
 import pytest
@@ -38,3 +39,11 @@ def test_nearby_prices_match_all_pairs(spark, listings_per_task):
 def test_a_radius_has_to_be_positive(spark):
     with pytest.raises(ValueError):
         nearby_price_comparison(spark.range(1), 0)
+
+
+def test_places_are_not_gathered_in_one_process(spark, capsys):
+    places = spark.range(50).selectExpr("id", "'X' AS city", "CAST(9 AS DECIMAL(12, 2)) AS price", "'Private room' AS room_type",
+                                        "43.0D AS latitude", "id / 100 AS longitude")
+    nearby_price_comparison(places).explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"SortMergeJoin \[cube#", plan) and not re.search(r"BroadcastHashJoin \[cube#\d+, __salt", plan)
