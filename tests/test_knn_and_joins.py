@@ -49,6 +49,17 @@ def test_knn_blocks_do_not_change_result(spark):
     assert a == b
 
 
+def test_knn_looks_closely_at_few_pairs_and_misses_none():
+    rng = np.random.default_rng(4)
+    # Far from the origin, where single precision is poor, and with copies at equal distances.
+    train, queries = 20 + rng.random((5000, 8)), 20 + rng.random((300, 8))
+    train[4000:] = train[:1000]
+    row, near = knn._close(queries, train, 5)
+    exact = ((queries[:, None] - train[None]) ** 2).sum(axis=2)
+    wanted = np.argwhere(exact <= np.sort(exact, axis=1)[:, 4:5])
+    assert set(map(tuple, wanted)) <= set(zip(row, near)) and len(row) < 0.05 * exact.size
+
+
 def test_knn_approx_agrees_and_compares_fewer_pairs(spark, monkeypatch):
     df, rows = _points(spark, n_train=900, n_query=200, seed=9)
     want, pairs, blocked = _brute(rows), [], knn._blocked_candidates
