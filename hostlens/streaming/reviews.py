@@ -105,26 +105,30 @@ def _run(spark, source_dir, work_dir, on_batch, files_per_batch):
 
 def run_review_ingest(spark: SparkSession, source_dir: str, cities: DataFrame, work_dir: str,
                       lexicon: DataFrame | None = None, files_per_batch: int = 1) -> ReviewStore:
-    """Consume every export file under ``source_dir`` that ``work_dir`` has not seen; returns the store there."""
+    """Consume every export file under ``source_dir`` that ``work_dir`` has not seen; returns the store there.
+
+    Each batch looks up its reviews among all earlier ones. Where an export consists of many files,
+    ``files_per_batch`` should be about as many.
+    """
     store = ReviewStore(spark, os.path.join(work_dir, "reviews"))
     _run(spark, source_dir, work_dir,
          lambda batch, batch_id: store.add(batch_id + 1, qualifying_reviews(batch, cities), lexicon), files_per_batch)
     return store
 
 
-def ingest_reviews(spark: SparkSession, source_dir: str, cities: DataFrame, work_dir: str) -> DataFrame:
+def ingest_reviews(spark: SparkSession, source_dir: str, cities: DataFrame, work_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Stream the exports into the clean review table and return it."""
-    return run_review_ingest(spark, source_dir, cities, work_dir).reviews().select(
+    return run_review_ingest(spark, source_dir, cities, work_dir, files_per_batch=files_per_batch).reviews().select(
         "id", "listing_id", F.col("review_date").alias("date"), "reviewer_id", "reviewer_name", "comments", "city")
 
 
-def stream_city_counts(spark: SparkSession, source_dir: str, cities: DataFrame, work_dir: str) -> DataFrame:
+def stream_city_counts(spark: SparkSession, source_dir: str, cities: DataFrame, work_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Reviews first seen per city and UTC scrape day, from the streamed review table."""
-    return run_review_ingest(spark, source_dir, cities, work_dir).reviews().groupBy(
+    return run_review_ingest(spark, source_dir, cities, work_dir, files_per_batch=files_per_batch).reviews().groupBy(
         "city", utc_date("first_scraped").alias("scrape_date")).agg(F.count(F.lit(1)).alias("new_reviews"))
 
 
 def stream_listing_sentiment(spark: SparkSession, source_dir: str, cities: DataFrame, lexicon: DataFrame,
-                             work_dir: str) -> DataFrame:
+                             work_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Per-listing mean sentiment and review count, kept current batch by batch."""
-    return run_review_ingest(spark, source_dir, cities, work_dir, lexicon=lexicon).listing_sentiment()
+    return run_review_ingest(spark, source_dir, cities, work_dir, lexicon, files_per_batch).listing_sentiment()
