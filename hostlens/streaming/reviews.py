@@ -68,8 +68,9 @@ class ReviewStore:
     def add(self, version: int, valid: DataFrame, lexicon: DataFrame | None = None) -> None:
         """Add validated rows as ``version``; with a ``lexicon``, score them and note what changes per listing."""
         earlier, attempt = self._rows(below=version), self.versions.begin(version)
-        rows = latest_reviews(valid.withColumn("first_scraped", F.col("scraped_at")).select(*STORE_COLUMNS))
-        added = attempt.write("batch", rows if lexicon is None else add_sentiment(rows, "id", "comments", lexicon))
+        rows = valid.withColumn("first_scraped", F.col("scraped_at")).select(*STORE_COLUMNS)
+        # Readers pick the latest row per id anyway; only scores need one row per id now.
+        added = attempt.write("batch", rows if lexicon is None else add_sentiment(latest_reviews(rows), "id", "comments", lexicon))
         if lexicon is not None:
             attempt.write("listings", _listing_changes(earlier, added))
         if version % self.merge_every == 0:
