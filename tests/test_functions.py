@@ -89,6 +89,14 @@ def test_sentiment_bounded_and_case_free(spark):
     assert Lexicon.from_table(lex).negators == ["no", "not", "never"]
 
 
+def test_words_without_polarity_are_dropped_by_a_hash_set(spark):
+    words = [(f"w{chr(97 + k % 26)}{chr(97 + k // 26)}", "polarity", 0.5) for k in range(60)]
+    lex = spark.createDataFrame([*words, ("not", "negator", None)], "word string, kind string, value double")
+    scored = add_sentiment(spark.createDataFrame([(1, "a waa, not wba")], "id long, text string"), "id", "text", lex)
+    assert " INSET " in scored._jdf.queryExecution().optimizedPlan().toString()
+    assert scored.first()["sentiment_score"] == pytest.approx((0.5 - 0.25) / 2)
+
+
 def test_union_aligned(spark):
     a = spark.createDataFrame([(1, "x")], "id int, t string")
     b = spark.createDataFrame([("y", 2, "extra"), ("y", 2, "extra")], "t string, id int, note string")
