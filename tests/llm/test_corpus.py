@@ -215,6 +215,18 @@ def test_model_learns_from_long_texts_and_more_words_of_a_larger_vocabulary(spar
     assert many.classes.max() > few.classes.max()
 
 
+def test_model_trains_on_every_word_and_sums_over_all_classes():
+    rng = np.random.default_rng(3)
+    classes = rng.integers(0, 5, 3000)
+    grouped = language_model._grouped(classes, 5, 4)
+    older, newer = language_model._contexts(classes)
+    assert sorted(map(tuple, np.repeat(grouped[:, :3], grouped[:, 3], axis=0))) == sorted(zip(older, newer, classes))
+    assert grouped[:, 3].max() == 4 and len(grouped) < 0.5 * len(classes)
+    model = language_model.LogBilinear(*language_model.untrained(np.full(5, 0.2))[:3])
+    scores = np.stack([model.predicted(np.full(5, k), np.arange(5)) @ model.target.T for k in range(5)])
+    assert np.allclose(model.log_totals(np.arange(5)), np.log(np.exp(scores).sum(axis=2)), atol=1e-5)
+
+
 def test_surrogates_keep_format_and_identity(spark):
     # Made-up people and numbers.
     text = "Call +1 (556) 555-7508 or (556) 555-7508, Mrs. Anna Smith. a.b@mail.example.com 4111111111111111 10.2.3.4"
